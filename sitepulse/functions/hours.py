@@ -11,18 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOUR_KEY_FORMAT = "yyyy-MM-dd_HH"
-_EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def hour_number(key: Column) -> Column:
     """Hours since 1970-01-01_00 for an hour key."""
     day = F.substring(key, 1, 10).cast("date")
-    return F.datediff(day, _EPOCH).cast("long") * 24 + F.substring(key, 12, 2).cast("long")
+    return F.datediff(day, _epoch()).cast("long") * 24 + F.substring(key, 12, 2).cast("long")
 
 
 def hour_key(number: Column) -> Column:
     """The hour key of an hour number."""
-    day = F.date_add(_EPOCH, F.floor(number / 24).cast("int"))
+    day = F.date_add(_epoch(), F.floor(number / 24).cast("int"))
     hh = F.lpad(F.pmod(number, F.lit(24)).cast("string"), 2, "0")
     return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("_"), hh)
 
