@@ -76,3 +76,12 @@ def with_hours(df: DataFrame, first: str, last: str, name: str = "hour") -> Data
     lo, hi = key_number(first), key_number(last)
     seq = F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long")))
     return df.select("*", seq.alias("_hn")).withColumn(name, hour_key(F.col("_hn"))).drop("_hn")
+
+
+def event_time(ntz: Column) -> Column:
+    """A zone-less wall-clock time as an instant, reading the wall clock as UTC.
+
+    Watermarks need instants; this keeps the wall-clock order exactly (no
+    daylight-saving gaps), at one-second precision.
+    """
+    return F.timestamp_seconds(F.unix_timestamp(ntz))
