@@ -38,6 +38,17 @@ def store_root(spark: SparkSession, source: str, name: str = "store") -> str:
     return f"{work_root(spark)}/sitepulse/{name}-{digest}"
 
 
+def run_folder(spark: SparkSession, source: str, name: str) -> str:
+    """A folder for one run's intermediate tables, never shared with another run.
+
+    DataFrames returned by a job may read these tables lazily, so a later
+    run must not overwrite them.
+    """
+    import uuid
+
+    return f"{store_root(spark, source)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def enable_legacy_charsets(spark: SparkSession) -> None:
     """Allow Java charsets such as MS949 in CSV and encode/decode.
 
