@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Bytes that separate words when every run of non-space characters is a word are those of bytes.split().
-#: Here only 0-9, a-z and non-ASCII bytes stay; A-Z is lower-cased.
-ALPHANUMERIC = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)
-)
+#: Tables that lower-case A-Z and turn what separates words into a space: all but 0-9, A-Z, a-z and non-ASCII, or white space alone.
+ALPHANUMERIC = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+SPACED = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
-_CACHED_WORDS = 400_000
+_TOGETHER = 500_000
 
 
 def add_columns(
@@ -58,17 +56,48 @@ def encoded(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for the words met most recently."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A fixed one-to-one mix of 64-bit values."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def hashed_words(texts: Iterable[bytes], table: bytes) -> Iterator[np.ndarray]:
+    """64-bit hashes of the words of each text, cut as ``table`` says; many short texts are hashed at once."""
+    held: list[bytes] = []
+    size = 0
+    for text in texts:
+        held.append(text.translate(table))
+        size += len(text)
+        if size > _TOGETHER:
+            yield from _hashed(held)
+            held, size = [], 0
+    if held:
+        yield from _hashed(held)
+
+
+def _hashed(texts: list[bytes]) -> list[np.ndarray]:
+    joined = b" ".join([b"", *texts, b" " * 8])
+    letters = np.frombuffer(joined, np.uint8)
+    edges = np.flatnonzero(np.diff(letters != 32)) + 1
+    starts, length = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, np.uint64, joined, strides=(1,))
+    # Each round takes in eight more letters of the words that have them.
+    hashes = scrambled(length.astype(np.uint64) + np.uint64(1))
+    at, left = np.arange(len(starts)), length
+    for first in range(0, 64, 8):
+        unused = np.uint64(8) * np.maximum(8 - left, 0).astype(np.uint64)
+        part = eights[starts[at] + first] << unused
+        hashes[at] = scrambled(hashes[at] * np.uint64(0x9E3779B97F4A7C15) + part)
+        more = left > 8
+        at, left = at[more], left[more] - 8
+        if not len(at):
+            break
+    for i in at:
+        hashes[i] = xxhash.xxh3_64_intdigest(joined[starts[i] : starts[i] + length[i]])
+    bounds = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return np.split(hashes, bounds[:-1])
 
 
 def remainder(column: str, divisor: int) -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import ALPHANUMERIC, WordHashes, add_columns, encoded, set_aside
+from .batches import ALPHANUMERIC, add_columns, encoded, hashed_words, set_aside
 
 
 class SuffixArray:
@@ -103,9 +103,8 @@ class Passages:
 
 def passages(texts: list[bytes], window: int) -> list[Passages]:
     """Windows of ``window`` words of each text, or the whole of a shorter one."""
-    hashes, found = WordHashes(), defaultdict(lambda: defaultdict(set))
-    for item, text in enumerate(texts):
-        held = hashes.of(text.translate(ALPHANUMERIC).split())
+    found: dict = defaultdict(lambda: defaultdict(set))
+    for item, held in enumerate(hashed_words(texts, ALPHANUMERIC)):
         width = min(window, len(held))
         for i in range(len(held) - width + 1 if width else 0):
             found[width][held[i : i + width].tobytes()].add(item)
@@ -149,10 +148,8 @@ def find_passages(
 
 def _search(documents: DataFrame, name: str, ids: list[str | None], sets: list[Passages], drop: tuple[str, ...]) -> DataFrame:
     def start():
-        hashes = WordHashes()
-
         def compute(batch):
-            held = [hashes.of(text.translate(ALPHANUMERIC).split()) for text in encoded(batch)]
+            held = list(hashed_words(encoded(batch), ALPHANUMERIC))
             length = np.array([len(h) for h in held])
             ends, shard = np.cumsum(length), np.concatenate(held)
             finds = [(*s.find(shard, ends), s.width) for s in sets]

@@ -85,7 +85,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words taken from every document, and when in training its copies come up."""
     documents = read_table(spark, tables, "documents")
     sized = documents.select("doc_id", "source", mixing.count_words().alias("size"), F.xxhash64("text").alias("text_hash"))
-    mixed = mixing.plan_mix(sized, SCHEDULE, ties=["text_hash"])
+    mixed = mixing.plan_mix(sized.checkpoint(), SCHEDULE, ties=["text_hash"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
 
 

@@ -9,7 +9,7 @@ exact: the forward recursion runs over all its words, scaled at every step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,25 +18,25 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import WordHashes, add_columns, encoded
+from .batches import SPACED, add_columns, encoded, hashed_words
 
 #: Hash of the end of a text; no word holds a space.
 END = xxhash.xxh3_64_intdigest(b" ")
-_GROUP = 250_000
+#: Words handled together in scoring, and in training, where states are kept; there, longer texts are cut.
+_SCORED, _TRAINED, _CUT = 2_000_000, 500_000, 1_000
 
 
-def _tokens(hashes: WordHashes, text: bytes) -> np.ndarray:
-    return np.append(hashes.of(text.lower().split()), np.uint64(END))
+def _tokens(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    return (np.append(words, np.uint64(END)) for words in hashed_words(texts, SPACED))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (its hash) and ``n`` over all texts; the end of each text counts as a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             if batch.num_rows:
-                word, n = np.unique(np.concatenate([_tokens(hashes, t) for t in encoded(batch)]), return_counts=True)
+                word, n = np.unique(np.concatenate(list(_tokens(encoded(batch)))), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "n": n.astype(np.int64)})
 
     return texts.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -110,14 +110,16 @@ class Markov:
         return cls((starts + 0.1) / (starts + 0.1).sum(), (moves + 0.1) / (moves + 0.1).sum(1, keepdims=True), emit)
 
 
-def _groups(texts: list[np.ndarray], longest: int | None = None) -> Iterator[tuple[list[int], Sequences]]:
-    """Texts of like length together; ``longest`` cuts longer ones into several sequences."""
-    if longest:
-        texts = [t[i : i + longest] for t in texts for i in range(0, len(t), longest)]
+def _cut(texts: Iterator[np.ndarray]) -> list[np.ndarray]:
+    return [t[i : i + _CUT] for t in texts for i in range(0, len(t), _CUT)]
+
+
+def _groups(texts: list[np.ndarray], most: int) -> Iterator[tuple[list[int], Sequences]]:
+    """Texts of like length together, ``most`` words at a time or one longer text."""
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     held, size = [], 0
     for i in order:
-        if held and size + len(texts[i]) > _GROUP:
+        if held and size + len(texts[i]) > most:
             yield held, Sequences.of([texts[j] for j in held])
             held, size = [], 0
         held.append(i)
@@ -132,6 +134,8 @@ class Vocabulary:
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, own: int):
         order = np.argsort(words)
         self.words, self.counts, self.total, self.distinct = words[order], counts[order], total, distinct
+        self.sorted = np.append(self.words, np.uint64(2**64 - 1))
+        self.first = np.searchsorted(self.words, np.arange(2**20, dtype=np.uint64) << np.uint64(44))
         ranked = np.lexsort((self.words, -self.counts))
         ranked = ranked[self.words[ranked] != np.uint64(END)][:own]
         self.rest, self.end = len(ranked), len(ranked) + 1
@@ -148,10 +152,14 @@ class Vocabulary:
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and count of each word; the count is -1 for a word outside the frequent ones."""
         classes, counts = np.full(len(hashes), self.rest, np.int32), np.full(len(hashes), -1, np.int64)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            found = self.words[at] == hashes
-            classes[found], counts[found] = self.classes[at[found]], self.counts[at[found]]
+        # Hashes are evenly spread, so their leading bits lead next to their place in the sorted words.
+        at = self.first[hashes >> np.uint64(44)]
+        behind = np.flatnonzero(self.sorted[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.sorted[at[behind]] < hashes[behind]]
+        found = np.flatnonzero((self.sorted[at] == hashes) & (at < len(self.words)))
+        classes[found], counts[found] = self.classes[at[found]], self.counts[at[found]]
         classes[-1] = self.end
         return classes, counts
 
@@ -170,7 +178,8 @@ def fit_language_model(
 
     ``frequent`` bounds the words whose counts every task holds. Training
     starts from a model of ``seeds`` short texts, picked by hash, which only
-    sets apart the states. Sequences are cut at 250,000 words in training.
+    sets apart the states. In training, texts are cut into sequences of 1,000
+    words, none of which is left out.
     """
     counts = count_words(texts).checkpoint()
     size = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
@@ -197,8 +206,7 @@ def _seeded(texts: DataFrame, vocabulary: Vocabulary, states: int, seeds: int) -
     chain = Markov(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(0))
     short = texts.select("text").where(F.octet_length("text").between(200, 8000))
     rows = short.orderBy(F.xxhash64("text"), "text").limit(seeds).collect()
-    hashes = WordHashes()
-    groups = list(_groups([vocabulary.look_up(_tokens(hashes, r.text.encode()))[0] for r in rows]))
+    groups = list(_groups(_cut(vocabulary.look_up(t)[0] for t in _tokens(r.text.encode() for r in rows)), _TRAINED))
     for _ in range(20 if rows else 0):
         sums = np.zeros((states, states)), np.zeros_like(emit), np.zeros(states)
         for _, group in groups:
@@ -213,10 +221,10 @@ def _trained(texts: DataFrame, vocabulary: Vocabulary, chain: Markov) -> Markov:
     names = [f"s{k}" for k in range(states)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, model), hashes = shared.value, WordHashes()
+        words, model = shared.value
         sums = np.zeros((states, states)), np.zeros((classes, states)), np.zeros(states)
         for batch in batches:
-            for _, group in _groups([words.look_up(_tokens(hashes, t))[0] for t in encoded(batch)], _GROUP):
+            for _, group in _groups(_cut(words.look_up(t)[0] for t in _tokens(encoded(batch))), _TRAINED):
                 model.expected(group, *sums)
         table = np.vstack([sums[1], sums[0], sums[2]])
         used = np.flatnonzero(table.any(1))
@@ -240,12 +248,11 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((model.vocabulary, model.chain))
 
     def start():
-        (words, chain), hashes = shared.value, WordHashes()
+        words, chain = shared.value
 
         def compute(batch):
             size, known, base, rest, ids, open_ = [], [], [], [], [], []
-            for text in encoded(batch):
-                tokens = _tokens(hashes, text)
+            for tokens in _tokens(encoded(batch)):
                 classes, counts = words.look_up(tokens)
                 logs = np.log10(np.maximum(counts, 0) + 1.0)
                 ids.append(classes)
@@ -255,7 +262,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 rest.append(logs[classes == words.rest].sum() - (classes == words.rest).sum() * np.log10(words.rest_size))
                 open_.append(tokens[:-1][counts[:-1] < 0])
             score = np.array(rest)
-            for held, group in _groups(ids):
+            for held, group in _groups(ids, _SCORED):
                 score[held] += np.bincount(group.text, np.log10(chain.forward(group)), len(held))
             offsets = np.concatenate([[0], np.cumsum([len(o) for o in open_])]).astype(np.int32)
             unknown = pa.ListArray.from_arrays(offsets, np.concatenate(open_).view(np.int64))

@@ -16,20 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import WordHashes, add_columns, encoded, set_aside
+from .batches import SPACED, add_columns, encoded, hashed_words, scrambled, set_aside
 from .graph import connected_components
 
 _BLOCK = 256
 _COLUMNS = 8192
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A fixed one-to-one mix of 64-bit values."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def shingles(hashes: np.ndarray, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words, or of the whole shorter sequence."""
     width = min(width, len(hashes))
@@ -119,12 +112,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, bands: int = 32, ro
     """
 
     def start():
-        hashes = WordHashes()
-
         def compute(batch):
             size, node, found = [], [], []
-            for text in encoded(batch):
-                items = shingles(hashes.of(text.lower().split()))
+            for words in hashed_words(encoded(batch), SPACED):
+                items = shingles(words)
                 size.append(len(items))
                 node.append(xxhash.xxh3_128_digest(items.tobytes()) if len(items) else None)
                 if len(items):
@@ -170,8 +161,7 @@ def _confirmed_links(texts: DataFrame, classes: DataFrame, families: DataFrame,
     held = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
 
     def start():
-        hashes = WordHashes()
-        return lambda batch: {"shingles": [shingles(hashes.of(t.lower().split())).tobytes() for t in encoded(batch)]}
+        return lambda batch: {"shingles": [shingles(words).tobytes() for words in hashed_words(encoded(batch), SPACED)]}
 
     sets = add_columns(held.select("node", "component", "blocks", "text"), "shingles binary", start, drop=("text",))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
