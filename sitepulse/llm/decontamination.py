@@ -118,7 +118,7 @@ def joined(doc: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray
     fresh = np.ones(len(doc), bool)
     fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
     first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(doc)) - 1
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
     return doc[first], item[first], start[first], end[last]
 
 

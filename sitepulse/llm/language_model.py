@@ -190,7 +190,8 @@ def fit_language_model(
         if held > frequent:
             cutoff = row.step + 1
             break
-    table = counts.where(step >= cutoff).toArrow()
+    end = int(np.uint64(END).astype(np.int64))
+    table = counts.where((step >= cutoff) | (F.col("word") == end)).toArrow()
     vocabulary = Vocabulary(
         table["word"].to_numpy().astype(np.int64).view(np.uint64), table["n"].to_numpy(), size.total or 0, size.distinct, own
     )

@@ -20,13 +20,15 @@ from .batches import add_columns, encoded, labelled_sample
 _UPPER, _LOWER, _DIGITS = slice(65, 91), slice(97, 123), slice(48, 58)
 _MARKS = np.frombuffer(b"#$%&*+/<=>@[\\]^_`{|}~!", np.uint8)
 _STOPS = np.frombuffer(b".,;:?'\"-()", np.uint8)
+#: How many numbers describe a text.
+STATISTICS = 16
 
 
 def statistics(text: bytes) -> list[float]:
     """Numbers that describe the form of a text, all 0 for an empty one."""
     words, lines = text.split(), text.split(b"\n")
     if not words:
-        return [0.0] * 16
+        return [0.0] * STATISTICS
     size, count = len(text), len(words)
     seen = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     letters = max(1, int(seen[_UPPER].sum() + seen[_LOWER].sum()))
@@ -129,7 +131,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 20_000) ->
     )
     found = sample.groupBy("doc_id").agg(F.min(F.struct("stats", "label")).alias("row")).select("row.*").collect()
     order = sorted((tuple(r.stats), r.label) for r in found)
-    return grow(np.array([r[0] for r in order]).reshape(len(order), -1), np.array([r[1] for r in order], float))
+    return grow(np.array([r[0] for r in order]).reshape(len(order), STATISTICS), np.array([r[1] for r in order], float))
 
 
 def score_quality(documents: DataFrame, model: BoostedTrees, drop: tuple[str, ...] = ()) -> DataFrame:
