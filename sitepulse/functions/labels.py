@@ -15,9 +15,9 @@ NEW_UNIT_PREFIX = "신"
 # First digit run of the first label token: the unit number.
 UNIT_DIGITS = r"[0-9]+"
 # Monitoring post: the text between "ERMS-" and the last "(MS-<digits>)".
-POST_LOCATION = r"ERMS-(.*)\(MS-[0-9]+\)"
+POST_LOCATION = r"(?s)ERMS-(.*)\(MS-[0-9]+\)"
 # Outfall quantity: the text after the first "-", up to "(" or the end.
-OUTFALL_TYPE = r"-(.*?)(\(|$)"
+OUTFALL_TYPE = r"(?s)-(.*?)(\(|\z)"
 
 
 def _tokens(label: Column, sep: str) -> Column:

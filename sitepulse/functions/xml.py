@@ -1,83 +1,57 @@
-"""XML feed documents: well-formedness, item slicing and item fields.
+"""XML feed documents: well-formedness and the fields of their items.
 
 A response is usable when it is one well-formed document. Its rows are the
-``item`` elements at any depth, in document order. Items are sliced out
-with a regular expression and each is parsed by Spark's XML reader, so the
-whole path stays on the JVM. Slicing assumes items are not nested in items
-and not hidden in comments or CDATA sections.
+elements named ``item`` at any depth, nested ones included, in document
+order. Each document is read once, by an XML parser that knows comments,
+CDATA sections and entities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# One item element: an empty-element tag, or a start tag up to the first end tag.
-ITEM_ELEMENT = r"(?s)<item(?:\s[^>]*)?(?:/>|>.*?</item>)"
-# A document whose first element is closed by the last tag, with nothing after it.
-ONE_ROOT = (
-    r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?(?:<!--.*?-->\s*)*"
-    r"<([A-Za-z_][\w.:-]*)(?:\s[^>]*)?(?:/>|>.*</\1\s*>)\s*(?:<!--.*?-->\s*)*$"
-)
-# Start tags of child elements inside one item.
-CHILD_TAG = r"<([A-Za-z_][\w.:-]*)[\s/>]"
+_ITEMS = pa.list_(pa.struct({"cells": pa.map_(pa.string(), pa.string()), "children": pa.list_(pa.string())}))
+_DOCUMENT = pa.struct({"well_formed": pa.bool_(), "items": _ITEMS})
 
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreSurroundingSpaces": "false",
-    "attributePrefix": "_",
-}
 
+def _name(element: ElementTree.Element) -> str:
+    return element.tag.rpartition("}")[2]
 
-def well_formed(payload: Column) -> Column:
-    """True when the payload is one well-formed XML document."""
-    probe = F.from_xml(payload, T.StructType([T.StructField("_corrupt_record", T.StringType())]), _PARSE_OPTIONS)
-    return probe.getField("_corrupt_record").isNull() & payload.rlike(ONE_ROOT)
 
+def _item(element: ElementTree.Element) -> dict:
+    """Texts by field name, a child's before an attribute's and the first child's before later ones."""
+    children = [(_name(child), child.text) for child in element]
+    cells = dict(element.attrib) | dict(reversed(children))
+    return {"cells": list(cells.items()), "children": list(dict(children))}
 
-def items(payload: Column) -> Column:
-    """Array of the item elements' text, in document order."""
-    return F.regexp_extract_all(payload, F.lit(ITEM_ELEMENT), 0)
 
+def _read(payload: str | None) -> dict:
+    try:
+        root = ElementTree.fromstring(payload or "")
+    except ElementTree.ParseError:
+        return {"well_formed": False, "items": []}
+    return {"well_formed": True, "items": [_item(e) for e in root.iter() if _name(e) == "item"]}
 
-def item_schema(names: Sequence[str]) -> T.StructType:
-    """String fields for each child name and its same-named attribute."""
-    fields = []
-    for name in names:
-        fields.append(T.StructField(name, T.StringType()))
-        fields.append(T.StructField("_" + name, T.StringType()))
-    return T.StructType(fields)
 
+def _read_all(payloads: pa.Array) -> pa.Array:
+    return pa.array([_read(text) for text in payloads.to_pylist()], _DOCUMENT)
 
-def parse_item(item: Column, names: Sequence[str]) -> Column:
-    """Struct of the item's children (and attributes) named in ``names``."""
-    return F.from_xml(item, item_schema(names), _PARSE_OPTIONS)
 
+def document(payload: Column) -> Column:
+    """Whether a payload is one well-formed document, and its items."""
+    schema = "well_formed boolean, items array<struct<cells:map<string,string>,children:array<string>>>"
+    return F.arrow_udf(_read_all, schema)(payload)
 
-def cell_of(parsed: Column, name: str) -> Column:
-    """Text of child or attribute ``name``; null when missing or empty."""
-    child = F.nullif(parsed.getField(name), F.lit(""))
-    attr = F.nullif(parsed.getField("_" + name), F.lit(""))
-    return F.coalesce(child, attr)
 
-
-def cells(parsed: Column, fields: Column, names: Sequence[str]) -> Column:
-    """Cells in the order of the per-row ``fields`` array of child names."""
-
-    def pick(f: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for name in names:
-            out = F.when(f == F.lit(name), cell_of(parsed, name)).otherwise(out)
-        return out
-
-    return F.transform(fields, pick)
+def cells(item: Column, fields: Column) -> Column:
+    """Texts of an item in the order of ``fields``; null when missing or empty."""
+    return F.transform(fields, lambda f: F.nullif(F.element_at(item["cells"], f), F.lit("")))
 
 
 def child_names(item: Column) -> Column:
-    """Names of elements inside an item (the item itself excluded)."""
-    inner = F.regexp_replace(item, r"(?s)^<item(?:\s[^>]*)?>", "")
-    return F.regexp_extract_all(inner, F.lit(CHILD_TAG), 1)
+    """Names of an item's direct child elements."""
+    return item["children"]

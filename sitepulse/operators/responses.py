@@ -28,19 +28,19 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Responses with ``status`` and ``items``, plus the sliced ``_items`` array.
+    """Responses with ``status`` and ``items``, plus the parsed ``_items`` array.
 
     Input rows must already be distinct per response_id.
     """
     payload = F.col("payload")
-    sliced = responses.withColumn("_items", F.when(payload.isNotNull(), xml.items(payload)))
+    read = responses.withColumn("_document", xml.document(payload))
     status = (
         F.when(payload.isNull(), F.lit("fetch_failed"))
-        .when(~xml.well_formed(payload), F.lit("malformed"))
-        .when(F.size("_items") == 0, F.lit("no_items"))
+        .when(~F.col("_document.well_formed"), F.lit("malformed"))
+        .when(F.size("_document.items") == 0, F.lit("no_items"))
         .otherwise(F.lit("ok"))
     )
-    out = sliced.withColumn("status", status)
+    out = read.withColumns({"status": status, "_items": F.col("_document.items")}).drop("_document")
     return out.withColumn(
         "items", F.when(F.col("status") == "ok", F.size("_items")).otherwise(F.lit(0)).cast("long")
     )
@@ -55,24 +55,16 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def field_names(feeds: DataFrame) -> list[str]:
-    """Every field name declared by the catalog (a handful of names)."""
-    rows = feeds.select(F.explode("fields").alias("f")).distinct().collect()
-    return sorted(r.f for r in rows)
-
-
-def parse_items(classified: DataFrame, feeds: DataFrame, names: list[str] | None = None) -> DataFrame:
+def parse_items(classified: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per item of each ok response: the response's columns, row_idx and cells."""
-    names = names if names is not None else field_names(feeds)
     catalog = small_catalog(feeds.select("feed_id", "fields"))
     ok = classified.filter(F.col("status") == "ok").drop("fields").join(catalog, "feed_id", "inner")
     exploded = ok.select(
         *[c for c in ok.columns if c not in ("_items", "payload")],
         F.posexplode("_items").alias("row_idx", "_item"),
     )
-    parsed = xml.parse_item(F.col("_item"), names)
     return exploded.withColumn("row_idx", F.col("row_idx").cast("long")).withColumn(
-        "cells", xml.cells(parsed, F.col("fields"), names)
+        "cells", xml.cells(F.col("_item"), F.col("fields"))
     )
 
 

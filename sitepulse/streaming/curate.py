@@ -1,10 +1,10 @@
 """Incremental curation of generation snapshots as raw hours land.
 
-Raw rows arrive in hour order. Each batch appends its rows to a staging
-table; an hour is complete once every catalogued feed has a snapshot for
-it or a later hour has arrived. Complete hours not yet written are curated
-with the batch curation (same ids) and written once; ``finish`` curates the
-hours still open when the input ends.
+Each batch appends its rows to a staging table; an hour is complete once
+every catalogued feed has a snapshot for it or a later hour has arrived.
+Complete hours are curated with the batch curation (same ids); rows that
+arrive for an hour already written make it be curated again. ``finish``
+curates the hours still open when the input ends.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def start_curate(spark: SparkSession, stream: DataFrame, feeds: DataFrame, kind:
         merged = materialize(spark, old.unionByName(batch).dropDuplicates(["plant", "hour", "idx"]), f"{work}/batch")
         replace_keys(merged, staging, "hour")
         staged = spark.read.parquet(staging)
-        open_hours = _open_hours(spark, staged, out)
+        open_hours = _open_hours(spark, staged, out).union(hours).distinct()
         latest = staged.agg(F.max("hour")).first()[0]
         feeds_per_hour = staged.join(open_hours, "hour", "left_semi").groupBy("hour").agg(F.countDistinct("plant").alias("n"))
         ready = feeds_per_hour.filter((F.col("hour") < F.lit(latest)) | (F.col("n") >= n_feeds)).select("hour")

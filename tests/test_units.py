@@ -81,7 +81,7 @@ def test_payload_outcomes(spark):
     c = responses.classify(df)
     status = {r.response_id: r.status for r in c.collect()}
     assert [status[i] for i in range(len(PAYLOADS))] == [s for _, s, _ in PAYLOADS]
-    items = responses.parse_items(c, feeds, ["a", "b"]).collect()
+    items = responses.parse_items(c, feeds).collect()
     got = {}
     for r in items:
         got.setdefault(r.response_id, []).append((r.row_idx, list(r.cells)))
