@@ -16,15 +16,15 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: Column,
     """
     marked = df.withColumn("_order", F.xxhash64(*order)).withColumn("_value", value.cast("bigint"))
     marked = marked.withColumn("_block", F.shiftright("_order", 52))  # 4096 blocks
-    sums = marked.groupBy(group, "_block").agg(F.sum("_value").alias("_sum"))
-    before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(
-        F.col(group).alias("_group"), F.col("_block").alias("_at"), F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")
-    )
-    within = Window.partitionBy(group, "_block").orderBy("_order", *order).rowsBetween(Window.unboundedPreceding, -1)
+    # A key that is never null lets the join below reuse the partitioning of the window.
+    marked = marked.withColumn("_group", F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")))
+    sums = marked.groupBy("_group", "_block").agg(F.sum("_value").alias("_sum"))
+    before = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_group", "_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_group", "_block").orderBy("_order", *order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         marked.withColumn("_inner", F.coalesce(F.sum("_value").over(within), F.lit(0)))
-        .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_block") == F.col("_at")))
+        .join(starts, ["_group", "_block"])
         .withColumn(name, F.col("_start") + F.col("_inner"))
-        .drop("_order", "_value", "_block", "_inner", "_group", "_at", "_start")
+        .drop("_order", "_value", "_block", "_inner", "_group", "_start")
     )
