@@ -17,6 +17,10 @@ from .batches import set_aside
 from .running import running_total
 
 
+#: Most sources whose targets are sent to every task; each has fewer than 200 large documents, so this is at most 20 MB.
+SENT_SOURCES = 10_000
+
+
 def count_words() -> Column:
     """Number of runs of non-space characters in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
@@ -78,7 +82,7 @@ def _large_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
 
 def plan_mix(
     documents: DataFrame, schedule: Sequence[tuple[float, float]], share: float = 1.5, most: float = 2.0,
-    key: str = "doc_id", ties: Sequence[str] = (),
+    key: str = "doc_id", ties: Sequence[str] = (), measured: DataFrame | None = None,
 ) -> DataFrame:
     """``documents`` (with source and size) with the words taken from each and when they come up.
 
@@ -88,19 +92,29 @@ def plan_mix(
     the front of a hash order. Its few largest documents are settled first and
     the others make up for them, so sums come near the targets and reruns
     agree. Repeated rows are taken equally often where they are large.
+
+    ``measured`` holds the same rows with only source, size, key and ties.
+    Passed from storage, it spares sums a second look at long texts.
     """
+    measured = documents if measured is None else measured
     order = [F.col(c) for c in (key, *ties)]
-    sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, schedule, share, most).withColumnRenamed("source", "_source")
     passes = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("_passes", passes).withColumn("_whole", F.floor(F.col("_passes") + 1e-9).cast("int"))
     targets = targets.withColumn("_part", F.greatest(F.lit(0.0), F.col("_passes") - F.col("_whole")))
-    marked = documents.withColumn("_hash", F.xxhash64(*order))
-    targets = targets.join(_large_documents(marked, targets), F.col("_source").eqNullSafe(F.col("_large_source")), "left")
-    sized = marked.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "_is_large", F.col("size") * 200 > F.col("source_size")
-    )
-    placed = running_total(sized, "source", order, F.when(F.col("_is_large"), 0).otherwise(F.col("size")), "_before")
+    targets = targets.checkpoint()
+    large = _large_documents(measured.withColumn("_hash", F.xxhash64(*order)), targets)
+    targets = targets.join(large, F.col("_source").eqNullSafe(F.col("_large_source")), "left").checkpoint()
+    if targets.count() <= SENT_SOURCES:
+        targets = F.broadcast(targets)
+
+    def with_targets(rows: DataFrame) -> DataFrame:
+        joined = rows.withColumn("_hash", F.xxhash64(*order)).join(targets, F.col("source").eqNullSafe(F.col("_source")))
+        return joined.withColumn("_is_large", F.col("size") * 200 > F.col("source_size"))
+
+    small_size = F.when(F.col("_is_large"), 0).otherwise(F.col("size"))
+    placed = running_total(with_targets(documents), "source", order, small_size, "_before", with_targets(measured))
     rest = F.col("_part") * F.col("source_size") - F.coalesce("_large.taken", F.lit(0))
     small = F.col("source_size") - F.coalesce("_large.seen", F.lit(0))
     extra = F.when(F.col("_is_large"), F.array_contains("_large.of", F.col("_hash"))).otherwise(F.col("_before") + F.col("size") / 2 < rest)
@@ -122,6 +136,7 @@ def mix(documents: DataFrame, schedule: Sequence[tuple[float, float]], share: fl
     """The documents in training order, each as often as the mix takes it, with their own columns."""
     own, restore = set_aside(documents, ("doc_id", "source", "text"))
     sized = own.withColumns({"size": count_words(), "_text_hash": F.xxhash64("text")})
-    planned = plan_mix(sized, schedule, share, most, ties=["_text_hash"])
+    measured = sized.select("doc_id", "source", "size", "_text_hash").checkpoint()
+    planned = plan_mix(sized, schedule, share, most, ties=["_text_hash"], measured=measured)
     rows = planned.withColumn("_position", F.explode("positions"))
     return restore(rows.repartitionByRange("_position", "_text_hash").sortWithinPartitions("_position", "_text_hash"))
