@@ -147,3 +147,12 @@ def test_row_ids_follow_catalog_then_index(spark):
     assert [r.id for r in out if r.hour == "2024-07-26_16"] == [0]
     typed = curate.curate_kind(raw, feeds, "pwr", typed=True).filter(F.col("plant") == "KR").collect()
     assert all(r.value is None for r in typed)
+
+
+def test_fingerprint_tells_where_nulls_stand(spark):
+    from sitepulse.plans.ingestion import _fingerprint
+
+    rows = [("A", "h", "0", None, "x"), ("B", "h", "0", "x", None), ("C", "h", "0", "x", None)]
+    df = spark.createDataFrame(rows, "plant string, hour string, idx string, a string, b string")
+    found = {r["plant"]: r["_h"] for r in _fingerprint(df, "idx", ["a", "b"]).collect()}
+    assert found["A"] != found["B"] == found["C"]
