@@ -179,11 +179,13 @@ def one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
     Of repeated rows one stays, and texts without words all stay.
     """
     found = near_duplicates(documents, percent).where(F.col("component").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = found.groupBy("component", "doc_id").agg(F.min("text_hash").alias("_hash")).select(
-        F.col("doc_id").alias("_id"), "_hash", F.col("component").isNotNull().alias("_single")
-    ).distinct()
+    single = F.col("component").isNotNull()
+    # A key that is never null lets the last step reuse the partitioning of the join, so texts are shuffled once.
+    row = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit("")).alias("_row")
+    kept = found.groupBy("component", "doc_id", F.when(~single, F.col("text_hash")).alias("_wordless")).agg(
+        F.min("text_hash").alias("_text_hash")
+    ).select(row, "_text_hash", single.alias("_single"))
     own, restore = set_aside(documents, ("doc_id", "text"))
-    joined = own.withColumn("_text_hash", F.xxhash64("text")).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    )
-    return restore(joined.where("_single").dropDuplicates(["doc_id", "_text_hash"]).union(joined.where("not _single")))
+    joined = own.select("*", row, F.xxhash64("text").alias("_text_hash")).join(kept, ["_row", "_text_hash"])
+    copy = F.when(~F.col("_single"), F.monotonically_increasing_id())
+    return restore(joined.withColumn("_copy", copy).dropDuplicates(["_row", "_text_hash", "_copy"]))

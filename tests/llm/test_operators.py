@@ -50,10 +50,11 @@ def test_near_duplicates_match_all_pairs(documents):
 
 
 def test_one_of_each_keeps_columns_and_wordless_texts(documents):
-    kept = near_duplicates.one_of_each(documents.union(documents.where("doc_id = 20")))
+    spaces = documents.where("doc_id = 5").withColumn("text", F.lit("  "))
+    kept = near_duplicates.one_of_each(documents.union(documents.where("doc_id = 20")).union(spaces))
     assert kept.columns == documents.columns
     ids = Counter(r.doc_id for r in kept.collect())
-    assert ids[0] == ids[5] == ids[6] == ids[7] == ids[20] == ids[None] == 1 and not ids[1] and not ids[2] and ids[11] == 2
+    assert ids[0] == ids[6] == ids[7] == ids[20] == ids[None] == 1 and not ids[1] and not ids[2] and ids[5] == ids[11] == 2
 
 
 def test_large_family_is_split_and_confirmed():
