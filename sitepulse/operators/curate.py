@@ -18,10 +18,13 @@ from ..catalog import DECLARED_COLUMNS, NUMERIC_KINDS, plant_feeds
 from ..functions import labels
 from ..functions.hours import with_hours
 from ..functions.values import integer_index, typed_time, typed_value
-from .common import dense_ids, small_catalog
+from .common import dense_ids
 
 KEY_COLUMNS = ("plant", "hour")
 
+# Row indices of a snapshot that are numbered together.
+INDEX_RANGE = 100_000
+
 # Curated output columns per kind, before the hour partition column.
 OUTPUT_COLUMNS = {
     "pwr": ("id", "name_eng", "time", "value", "plant_num", "component", "measure", "plant"),
@@ -84,19 +87,26 @@ def derived_columns(kind: str) -> dict[str, Column]:
 
 def catalogued(renamed: DataFrame, feeds: DataFrame, kind: str) -> DataFrame:
     """Rows of catalogued feeds of ``kind`` with their catalog order ``plant_ord``."""
-    catalog = small_catalog(plant_feeds(feeds, kind).select("plant", "plant_ord").distinct())
+    catalog = plant_feeds(feeds, kind).select("plant", "plant_ord").distinct()
     return renamed.join(catalog, "plant", "inner")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Replace ``id`` (the raw row index) by 0..n-1 per hour."""
+    """Replace ``id`` (the raw row index) by 0..n-1 per hour.
+
+    A snapshot is numbered in ranges of ``INDEX_RANGE`` indices, so a site
+    with a very long snapshot is spread over tasks. Rows whose index is not
+    a number come first.
+    """
+    index = integer_index(F.col("id"))
+    part = F.coalesce(F.floor(index / INDEX_RANGE), F.lit(-(2**62)))
     return dense_ids(
-        rows,
+        rows.withColumn("_part", part),
         group=["hour"],
-        block=["plant"],
-        block_order=["plant_ord"],
-        row_order=[integer_index(F.col("id")), F.col("id")],
-    )
+        block=["plant", "_part"],
+        block_order=["plant_ord", "plant", "_part"],
+        row_order=[index, F.col("id")],
+    ).drop("_part")
 
 
 def curate_kind(raw: DataFrame, feeds: DataFrame, kind: str, typed: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog import LAYOUTS, NUMERIC_KINDS, PLANT_KINDS
@@ -107,17 +107,23 @@ def tag_catalog(rd: DataFrame) -> DataFrame:
 
 
 def snapshot_tag_changes(rd: DataFrame) -> DataFrame:
-    """Tags added and removed between consecutive snapshots of each feed."""
-    from pyspark.sql import Window
-
-    snaps = rd.groupBy("kind", "plant", "hour").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    w = Window.partitionBy("kind", "plant").orderBy("hour")
-    s = snaps.withColumn("prev_hour", F.lag("hour").over(w)).withColumn("_prev", F.lag("tags").over(w))
-    s = s.filter(F.col("prev_hour").isNotNull())
-    s = s.withColumn("added", F.array_sort(F.array_except("tags", "_prev"))).withColumn(
-        "removed", F.array_sort(F.array_except("_prev", "tags"))
+    """Tags added and removed between consecutive snapshots of each feed.
+
+    Every tag counts +1 in its own snapshot and -1 in the feed's next one;
+    what does not cancel out has changed. Only changes are gathered.
+    """
+    feed = Window.partitionBy("kind", "plant").orderBy("hour")
+    snaps = rd.select("kind", "plant", "hour").distinct()
+    snaps = snaps.withColumns({"prev_hour": F.lag("hour").over(feed), "_next": F.lead("hour").over(feed)})
+    tags = rd.filter(F.col("tag").isNotNull()).select("kind", "plant", "hour", "tag").distinct()
+    seen = F.array(F.struct(F.col("hour").alias("hour"), F.lit(1).alias("n")), F.struct(F.col("_next").alias("hour"), F.lit(-1).alias("n")))
+    moves = tags.join(snaps.drop("prev_hour"), ["kind", "plant", "hour"]).select("kind", "plant", "tag", F.inline(seen))
+    changes = moves.groupBy("kind", "plant", "hour", "tag").agg(F.sum("n").alias("n")).filter("n != 0")
+    lists = changes.groupBy("kind", "plant", "hour").agg(
+        F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.col("tag")))).alias("added"),
+        F.array_sort(F.collect_list(F.when(F.col("n") < 0, F.col("tag")))).alias("removed"),
     )
-    return s.filter((F.size("added") > 0) | (F.size("removed") > 0)).select(
+    return lists.join(snaps.filter("prev_hour is not null"), ["kind", "plant", "hour"]).select(
         "kind", "plant", "hour", "prev_hour", "added", "removed"
     )
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions import xml
 from ..functions.codepage import all_encodable, encodable
 from ..session import replacing_coder
-from .common import small_catalog
 
 STATUSES = ("ok", "no_items", "malformed", "fetch_failed")
 
@@ -57,7 +56,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def parse_items(classified: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per item of each ok response: the response's columns, row_idx and cells."""
-    catalog = small_catalog(feeds.select("feed_id", "fields"))
+    catalog = feeds.select("feed_id", "fields")
     ok = classified.filter(F.col("status") == "ok").drop("fields").join(catalog, "feed_id", "inner")
     exploded = ok.select(
         *[c for c in ok.columns if c not in ("_items", "payload")],

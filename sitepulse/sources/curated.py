@@ -8,23 +8,30 @@ the same hours rewrites the same rows, which makes runs safe to restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 # Largest number of rows in one written file; bigger partitions get more files.
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+def _spread(df: DataFrame, partition_cols) -> list:
+    """Columns that deal rows to write tasks: long partitions of numbered rows go to several."""
+    numbered = [F.floor(F.col("id") / MAX_ROWS_PER_FILE)] if "id" in df.columns else []
+    return [*partition_cols, *numbered]
+
+
 def write_by_hour(df: DataFrame, path: str, partition_cols=("hour",)) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only those partitions.
 
     Rows are hashed on the partition columns into as many tasks as the
-    cluster has cores, so each hour is written by one task (one file per
-    hour up to ``MAX_ROWS_PER_FILE`` rows) and hours are written in parallel.
+    cluster has cores, so hours are written in parallel, one file each. An
+    hour of more than ``MAX_ROWS_PER_FILE`` rows is split by its row ``id``
+    over several tasks.
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     (
-        df.repartition(n, *partition_cols)
+        df.repartition(n, *_spread(df, partition_cols))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
