@@ -1,139 +1,148 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that
-tell the two labels apart. Examples are held in an inverted index cut into
-blocks; each term keeps its largest weight per block, so blocks that cannot
-reach the current k-th neighbour are skipped and the neighbours are exact.
-The votes of the neighbours, weighted by similarity, give the score.
+Texts are compared by the cosine of their TF-IDF vectors over every term of
+the examples. Terms that stand out in toxic examples weigh more, so a few
+insults count in a long text; no term is left out. Each text is compared with
+all examples, hence the neighbours are exact. The votes of the neighbours,
+weighted by similarity, give the score.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import ALPHANUMERIC, add_columns, encoded, labelled_sample
+from .batches import ALPHANUMERIC, add_columns, encoded, hashed_words, labelled_sample
 
+#: Terms in the most examples, whose weights are kept as a full table: one matrix product beats their long lists.
+COMMON = 256
+#: Texts compared at once.
+_TOGETHER = 64
 
-def words(text: bytes) -> list[bytes]:
-    return text.translate(ALPHANUMERIC).split()
+Terms = tuple[np.ndarray, np.ndarray]
+
+
+def count_terms(texts: Iterable[bytes]) -> Iterator[Terms]:
+    """The distinct terms of each text as ordered 64-bit hashes, and how often each occurs."""
+    for hashes in hashed_words(texts, ALPHANUMERIC):
+        yield np.unique(hashes, return_counts=True)
 
 
 class ExampleIndex:
-    """Labelled examples by term, in blocks; equal vectors are one entry with all their votes."""
-
-    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, int, dict[bytes, int]]], block: int = 64):
-        self.terms = {term: i for i, term in enumerate(sorted(idf))}
-        self.idf = np.array([idf[t] for t in sorted(idf)])
-        votes: dict[tuple, list[int]] = {}
-        for doc_id, label, counts in examples:
-            entry = votes.setdefault(self.key(counts), [0, 0, doc_id])
+    """Labelled examples by term; equal vectors are one entry with all their votes.
+
+    ``examples`` are (doc_id, label, terms, counts) with the bytes of 64-bit
+    hashes and of 32-bit counts.
+    """
+
+    def __init__(self, examples: Iterable[tuple[int, int, bytes, bytes]]):
+        votes: dict[tuple[bytes, bytes], list[int]] = {}
+        for doc_id, label, terms, counts in examples:
+            entry = votes.setdefault((terms, counts), [0, 0, doc_id])
             entry[0] += label
             entry[1] += 1
             entry[2] = min(entry[2], doc_id)
-        total = np.array([v[:2] for v in votes.values()]).reshape(-1, 2).sum(0)
-        self.rate = (total[0] + 0.5) / (total[1] + 1)
-        toxic, count, _ = votes.pop((), [0, 0, 0])
-        self.without = (toxic + self.rate) / (count + 1)
-        entries = sorted(votes.items())
+        toxic, count = np.array([v[:2] for v in votes.values()], np.int64).reshape(-1, 2).sum(0)
+        self.rate = (toxic + 0.5) / (count + 1)
+        without = votes.pop((b"", b""), [0, 0, 0])
+        self.without = float((without[0] + self.rate) / (without[1] + 1))
+        entries = sorted(votes.items(), key=lambda e: e[1][2])
+        votes.clear()
         self.votes = np.array([v for _, v in entries], np.int64).reshape(-1, 3)
-        self.size, self.block = len(entries), block
-        self.blocks = -(-self.size // block)
-        self.most = np.zeros((len(self.terms), self.blocks))
-        postings = defaultdict(list)
-        for row, (key, _) in enumerate(entries):
-            for term, weight in zip(*self.vector(key)):
-                postings[term, row // block].append((row % block, weight))
-                self.most[term, row // block] = max(self.most[term, row // block], weight)
-        self.postings = {k: (np.array([p[0] for p in v]), np.array([p[1] for p in v])) for k, v in postings.items()}
-
-    def key(self, counts: dict[bytes, int]) -> tuple:
-        """The known terms of a text with their counts, in term order."""
-        return tuple(sorted((self.terms[t], n) for t, n in counts.items() if t in self.terms))
-
-    def vector(self, key: tuple) -> tuple[list[int], np.ndarray]:
-        terms = [t for t, _ in key]
-        weights = (1 + np.log([n for _, n in key])) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum())
-
-    def nearest(self, key: tuple, k: int) -> list[tuple[float, int]]:
-        """Similarity and row of the k most similar entries; ties go to the earlier row."""
-        terms, weights = self.vector(key)
-        bound = weights @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < -best[-1][0] - 1e-12:
-                break
-            score = np.zeros(self.block)
-            for term, weight in zip(terms, weights):
-                if (term, b) in self.postings:
-                    rows, held = self.postings[term, b]
-                    score[rows] += weight * held
-            best = sorted(best + [(-round(score[r], 12), int(b) * self.block + int(r)) for r in np.flatnonzero(score)])[:k]
-        return [(-s, row) for s, row in best]
-
-    def vote(self, key: tuple, k: int) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the keys of the examples that speak for it."""
-        if not key:
-            return float(self.without), []
-        near = self.nearest(key, k)
-        toxic = sum(s**2 * self.votes[row, 0] for s, row in near) + self.rate
-        return float(toxic / (sum(s**2 * self.votes[row, 1] for s, row in near) + 1)), [int(self.votes[r, 2]) for _, r in near]
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000, terms: int = 512) -> ExampleIndex:
-    """An index of at most ``rows`` labelled examples over at most ``terms`` terms.
-
-    Kept terms occur far more often under one label than the other (chi-square
-    of 40 or more and odds of 3 or more), which keeps common words from
-    drowning the telling ones. Terms are counted on the executors.
-    """
+        self.size = len(entries)
+
+        rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(c) // 4 for (_, c), _ in entries])
+        hashes = np.frombuffer(b"".join(t for (t, _), _ in entries), np.uint64)
+        counts = np.frombuffer(b"".join(c for (_, c), _ in entries), np.int32)
+        del entries
+        order = np.argsort(hashes, kind="stable")
+        hashes, counts, self.rows = hashes[order], counts[order], rows[order]
+        del order, rows
+        self.starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+        self.ends = np.append(self.starts[1:], len(hashes))[: len(self.starts)]
+        self.terms = hashes[self.starts]
+        del hashes
+        self.weights = self._weigh(toxic, count)
+        self.held = (1 + np.log(counts)) * np.repeat(self.weights, self.ends - self.starts)
+        self.held /= np.sqrt(np.bincount(self.rows, self.held**2, self.size))[self.rows]
+        self.common = np.argsort(self.starts - self.ends, kind="stable")[:COMMON]
+
+    def _weigh(self, toxic: int, count: int) -> np.ndarray:
+        """Inverse document frequency, raised by how far a term's toxic share lies above chance (root of chi-square)."""
+        bad, seen = (np.add.reduceat(self.votes[self.rows, i], self.starts).astype(float) for i in (0, 1))
+        clean = count - toxic
+        gap = np.maximum(bad * clean - (seen - bad) * toxic, 0.0)
+        apart = gap * np.sqrt(count / (seen * np.maximum(count - seen, 1) * max(clean, 1) * max(toxic, 1)))
+        return np.log((1 + count) / seen) * (1 + apart)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Weights of the common terms in every entry."""
+        made = np.zeros((len(self.common), self.size))
+        for i, t in enumerate(self.common):
+            made[i, self.rows[self.starts[t] : self.ends[t]]] = self.held[self.starts[t] : self.ends[t]]
+        return made
+
+    def known(self, found: Terms) -> Terms:
+        """Places of a text's indexed terms, and their weights in its vector."""
+        hashes, counts = found
+        at = np.searchsorted(self.terms, hashes)
+        is_known = at < len(self.terms)
+        is_known[is_known] = self.terms[at[is_known]] == hashes[is_known]
+        at = at[is_known]
+        weights = (1 + np.log(counts[is_known])) * self.weights[at]
+        return at, weights / np.sqrt((weights**2).sum()) if len(at) else weights
+
+    def similarities(self, texts: list[Terms]) -> np.ndarray:
+        """Cosine of each text, as given by ``known``, with every entry."""
+        place = np.full(len(self.terms), -1, np.int32)
+        place[self.common] = np.arange(len(self.common))
+        wide = np.zeros((len(texts), len(self.common)))
+        for i, (at, weights) in enumerate(texts):
+            is_common = place[at] >= 0
+            wide[i, place[at[is_common]]] = weights[is_common]
+        scores = wide @ self.table
+        for score, (at, weights) in zip(scores, texts):
+            rare = place[at] < 0
+            starts, ends = self.starts[at[rare]], self.ends[at[rare]]
+            if len(starts):
+                parts = [slice(s, e) for s, e in zip(starts.tolist(), ends.tolist())]
+                held = np.concatenate([self.held[p] for p in parts]) * np.repeat(weights[rare], ends - starts)
+                score += np.bincount(np.concatenate([self.rows[p] for p in parts]), held, self.size)
+        return scores
+
+    def vote(self, score: np.ndarray, k: int) -> tuple[float, list[int]]:
+        """Share of toxic votes among the ``k`` most similar entries, and the keys of their examples.
+
+        Ties go to the earlier entry; entries without a common term have no vote.
+        """
+        least = np.partition(score, self.size - k)[self.size - k] if self.size > k else 0.0
+        near = np.flatnonzero((score > 0) & (score >= least - 1e-12))
+        close = np.round(score[near], 12)
+        first = np.lexsort((near, -close))[:k]
+        near, close = near[first], close[first] ** 2
+        toxic, count = close @ self.votes[near, 0] + self.rate, close @ self.votes[near, 1] + 1
+        return float(toxic / count), self.votes[near, 2].tolist()
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000) -> ExampleIndex:
+    """An index of every term of at most ``rows`` labelled examples."""
     sample = labelled_sample(documents, labels, "toxic", rows)
 
-    def count(batches):
-        for batch in batches:
-            seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for text, label in zip(encoded(batch), batch.column("label").to_pylist()):
-                seen[label].update(set(words(text)))
-                seen[label][b""] += 1
-            both = sorted(seen[0].keys() | seen[1].keys())
-            yield pa.RecordBatch.from_pydict(
-                {"term": pa.array(both, pa.binary()), "clean": [seen[0][t] for t in both], "toxic": [seen[1][t] for t in both]}
-            )
-
-    counts = sample.mapInArrow(count, "term binary, clean long, toxic long").groupBy("term").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    )
-    counts = counts.where(F.col("clean") + F.col("toxic") >= 3).checkpoint()
-    whole = counts.where(F.length("term") == 0).first()
-    clean, toxic = (whole.clean, whole.toxic) if whole else (0, 0)
-    n, t, c = F.lit(float(clean + toxic)), F.col("toxic").cast("double"), F.col("clean").cast("double")
-    gap = t * (clean - c) - c * (toxic - t)
-    chi = n * gap * gap / ((t + c) * (n - t - c) * F.lit(float(max(clean, 1))) * F.lit(float(max(toxic, 1))))
-    odds = ((t + 0.5) / (toxic - t + 0.5)) / ((c + 0.5) / (clean - c + 0.5))
-    picked = (
-        counts.where((F.length("term") > 0) & (t + c < n))
-        .select("term", "clean", "toxic", chi.alias("chi"), odds.alias("odds"))
-        .where((F.col("chi") >= 40) & ((F.col("odds") >= 3) | (F.col("odds") <= 1 / 3)))
-        .orderBy(F.desc("chi"), "term").limit(terms).collect()
-    )
-    idf = {bytes(r.term): float(np.log((1 + clean + toxic) / (r.clean + r.toxic))) for r in picked}
-
-    def known(batch):
-        found = [Counter(w for w in words(text) if w in idf) for text in encoded(batch)]
-        return {"terms": [[*c] for c in found], "counts": [[*c.values()] for c in found]}
+    def count(batch):
+        found = [*count_terms(encoded(batch))]
+        return {"terms": [t.tobytes() for t, _ in found], "counts": [c.astype(np.int32).tobytes() for _, c in found]}
 
     examples = (
-        add_columns(sample, "terms array<binary>, counts array<int>", lambda: known, drop=("text",))
-        .groupBy("doc_id").agg(F.min(F.struct("label", "terms", "counts")).alias("row")).select("doc_id", "row.*").collect()
+        add_columns(sample, "terms binary, counts binary", lambda: count, drop=("text",))
+        .groupBy("doc_id").agg(F.min(F.struct("label", "terms", "counts")).alias("row")).select("doc_id", "row.*")
     )
-    return ExampleIndex(idf, sorted(
-        ((r.doc_id, r.label, dict(zip(map(bytes, r.terms), r.counts))) for r in examples), key=lambda e: e[0]
-    ))
+    return ExampleIndex((r.doc_id, r.label, bytes(r.terms), bytes(r.counts)) for r in examples.toLocalIterator())
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, k: int = 15, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -142,19 +151,34 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, k: int = 15, drop:
     A text without any indexed term, the empty one included, gets the toxic
     share of the examples that have none either.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def start():
-        known: dict[tuple, tuple] = {}
+        index = shared.value
+        known: dict[bytes, tuple[float, list[int]]] = {}
+
+        def judge(waiting: dict[bytes, Terms]) -> None:
+            for key, score in zip(waiting, index.similarities([*waiting.values()])):
+                known[key] = index.vote(score, k)
+            waiting.clear()
 
         def compute(batch):
             if len(known) > 100_000:
                 known.clear()
-            found = []
-            for text in encoded(batch):
-                key = index.key(Counter(w for w in words(text) if w in index.terms))
-                if key not in known:
-                    known[key] = index.vote(key, k)
-                found.append(known[key])
+            keys, waiting = [], {}
+            for terms, counts in count_terms(encoded(batch)):
+                key = xxhash.xxh3_128_digest(terms.tobytes() + counts.tobytes())
+                keys.append(key)
+                if key not in known and key not in waiting:
+                    text = index.known((terms, counts))
+                    if len(text[0]):
+                        waiting[key] = text
+                    else:
+                        known[key] = index.without, []
+                if len(waiting) == _TOGETHER:
+                    judge(waiting)
+            judge(waiting)
+            found = [known[key] for key in keys]
             return {
                 "score": [s for s, _ in found], "predicted": [int(s >= 0.5) for s, _ in found],
                 "evidence": [e for _, e in found],

@@ -165,6 +165,16 @@ def test_classifiers_learn_what_is_held_out(spark):
     assert all(r.predicted == int(r.doc_id >= 160) for r in scores if r.doc_id < 240) and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_rare_insults_count_beside_common_clean_words(spark):
+    insults = [f"dolt{a}{b}" for a in "abc" for b in "defgh"]  # made up, each in three examples only
+    rude = [f"{prose(12)} {w} {prose(12)}" for w in insults for _ in range(4)]
+    clean = [f"{prose(12)} server{i % 9} {prose(12)}" for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(rude + clean)], "doc_id long, text string").checkpoint()
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(460) if i % 4], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    assert len(scores) == 460 and all(r.predicted == int(r.doc_id < 60) for r in scores)
+
+
 def test_secret_scan_tells_tokens_from_digests(spark):
     def digits(n):
         return "".join(DRAW.choice("0123456789abcdef") for _ in range(n))
