@@ -21,6 +21,7 @@ KINDS = ("email", "ip", "card", "phone", "login", "account")
 #: Words before an account, tax or passport number.
 CUES = ("account number", "account no", "iban", "passport no", "passport number", "social security", "tax id", "ssn")
 
+_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGITS = frozenset("0123456789")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -61,9 +62,8 @@ def find_personal_data(text: str, marks: ahocorasick.Automaton) -> list[Find]:
     """
     found: list[Find] = []
     email = quad = chain = 0
-    lowered = text.lower()
-    # Lower-casing can make a text longer, which would move the places.
-    for last, mark in marks.iter(lowered if len(lowered) == len(text) else text):
+    # Only A-Z are lower-cased: other letters can become two, which would move the places.
+    for last, mark in marks.iter(text.translate(_LOWER)):
         if mark in _DIGITS:
             if last >= quad and (last == 0 or text[last - 1] not in _DIGITS):
                 match = _QUAD.match(text, last)

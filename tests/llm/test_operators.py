@@ -140,6 +140,12 @@ def test_personal_data_equals_patterns():
         assert found == plain.personal_data(text), text
 
 
+def test_accounts_are_found_beside_letters_that_grow_in_lower_case():
+    text = "İstanbul, IBAN DE89370400440532013000, Passport No C01X00T47"  # made-up numbers
+    found = [text[s:e] for s, k, e in personal_data.find_personal_data(text, personal_data.anchors()) if personal_data.KINDS[k] == "account"]
+    assert found == ["DE89370400440532013000", "C01X00T47"]
+
+
 def test_nearest_equals_full_search(spark):
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(0, 0.3, 12)]) for i in range(200)] + [(200, None), (201, [None] * 12), (202, [float("nan")] * 12)]
