@@ -41,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def place(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with their shard and slot."""
+    """Stored documents with their shard and slot; each shard keeps the training order."""
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    return sharding.place_in_shards(hashed, [1.0] * SHARDS, ties=["text_hash"])
+    return sharding.place_stored_in_shards(hashed, [1.0] * SHARDS)
 
 
 STAGES = [

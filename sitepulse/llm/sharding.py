@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .running import running_total
@@ -44,6 +44,26 @@ def place_in_shards(records: DataFrame, weights: Sequence[float], key: str = "do
     return running_total(sharded, "shard", [F.col(c) for c in (key, *ties)], F.lit(1), "slot")
 
 
+def place_stored_in_shards(stored: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+    """``stored``, read from Parquet files, with ``shard`` and ``slot``; slots keep the order of the stored rows.
+
+    Files, in the order of their names, are cut into ranges of 4096 rows. Each
+    range is numbered on its own and starts where the ranges before it end, so
+    no task sorts a whole shard.
+    """
+    marked = stored.select(
+        "*", shard_of(F.col(key), weights).alias("shard"), F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"), F.shiftright(F.col("_metadata.row_index"), 12).alias("_range"),
+    )
+    group = ["shard", "_file", "_range"]
+    before = Window.partitionBy("shard").orderBy("_file", "_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = marked.groupBy(*group).agg(F.count("*").alias("_count"))
+    starts = counts.select(*group, F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("_row")) - 1
+    placed = marked.withColumn("_inner", within).join(starts, group).withColumn("slot", F.col("_start") + F.col("_inner"))
+    return placed.select(*(F.col(f"`{c}`") for c in stored.columns), "shard", "slot")
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Store placed documents as ``folder``/shard=N, each shard in slot order.
 

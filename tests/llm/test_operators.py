@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sitepulse.llm import decontamination, language_model, mixing, near_duplicates, nearest, personal_data, quality
 from sitepulse.llm import secrets, sharding, toxicity
 
@@ -129,6 +130,20 @@ def test_mix_comes_near_its_targets(documents):
     assert mixing.mix(documents, [(1.0, 1.0)]).columns == documents.columns
 
 
+def test_shards_keep_the_training_order(spark, documents, tmp_path):
+    mixing.mix(documents, [(6.0, 1.0), (1.0, 3.0)]).repartition(3).write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    order = stored.select("doc_id", "text", "_metadata.file_name", "_metadata.row_index").collect()
+    order.sort(key=lambda r: (r.file_name, r.row_index))
+    placed = corpus_pipeline.place(spark, stored, "").collect()
+    shards = {r.doc_id: r.shard for r in placed}
+    assert len(placed) == len(order) and len(set(shards.values())) > 1
+    for shard in set(shards.values()):
+        rows = sorted((r for r in placed if r.shard == shard), key=lambda r: r.slot)
+        assert [r.slot for r in rows] == list(range(len(rows)))
+        assert [(r.doc_id, r.text) for r in rows] == [(r.doc_id, r.text) for r in order if shards[r.doc_id] == shard]
+
+
 def test_personal_data_equals_patterns():
     marks = personal_data.anchors()
     # Made-up addresses and numbers.
