@@ -1,8 +1,8 @@
 """Secrets in texts: candidates by pattern, false ones removed by a random forest.
 
 Everything runs as DataFrame expressions and Spark's own forest. A candidate
-is a long run of key-like characters with a digit in it. What it looks like,
-how much of it common words explain, where it lies and which words surround it
+is a long run of key-like characters with a digit in it, or any value that is
+assigned to a secret's name. What it looks like, how much of it common words explain, where it lies and which words surround it
 decide whether it is kept.
 """
 
@@ -17,7 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9/+_=-])(?=[A-Za-z/+_=-]*+[0-9])[A-Za-z0-9/+_=-]{16,}+"
+#: A long run of key characters with a digit; "=" only ends it, and what is itself given a value is a name.
+KEY_LIKE = r"(?<![A-Za-z0-9/+_-])(?=[A-Za-z/+_-]*+[0-9])[A-Za-z0-9/+_-]{16,}+(?:=++(?![^\s\"',;)}\]]))?+(?!=)"
+#: Whatever is assigned to a secret's name: in quotes as a whole, else up to a space or separator.
+_NAMED = r"(?<=(?i:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth)[\w-]{0,24}[\"']?[ \t]{0,3}[=:][ \t]{0,3}"
+ASSIGNED = (
+    r"(?<=[=:][ \t]{0,3}[\"']?)(?:" + _NAMED + r"\")[^\"\n]++(?=\")|" + _NAMED + r"')[^'\n]++(?=')|" + _NAMED + r")[^\s\"',;=:][^\s\"',;]*+)"
+)
+CANDIDATE = f"{ASSIGNED}|{KEY_LIKE}"
 #: Names that are given secrets, and names that are given harmless digests and ids.
 SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private|auth|credential|bearer)"
 HARMLESS_NAMES = r"(?i)(sha\d*|md5|commit|checksum|digest|integrity|uuid|revision|etag|build|version|invoice|order|phone|card)"

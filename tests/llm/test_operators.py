@@ -210,6 +210,19 @@ def test_secret_scan_tells_tokens_from_digests(spark):
     assert all(texts[r.doc_id].split("\n")[r.line - 1][r.start : r.end] == r.value for r in rows)
 
 
+def test_secrets_of_any_form_are_candidates(spark):
+    # Made-up credentials.
+    forms = [
+        ("API_KEY=9f86d081884c7d659a2feaa0c55ad015", "9f86d081884c7d659a2feaa0c55ad015"), ('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"),
+        ("AWS_SECRET_ACCESS_KEY_2=wJalrXUtnFEMI/K7MDENG+bPxRfiCY", "wJalrXUtnFEMI/K7MDENG+bPxRfiCY"), ("db_password: 'no digits, here'", "no digits, here"),
+        ('{"client_secret": "aB3+dE6/gH9=="}', "aB3+dE6/gH9=="), ("blob dGhpcyBpcyBhIHRlc3Qx== end", "dGhpcyBpcyBhIHRlc3Qx=="), ("pwd=hunter", "hunter"),
+    ]
+    docs = spark.createDataFrame([(i, f"first\n{t}", "src") for i, (t, _) in enumerate(forms)], "doc_id long, text string, source string")
+    rows = secrets.find_candidates(docs).collect()
+    assert sorted((r.doc_id, r.value) for r in rows) == [(i, v) for i, (_, v) in enumerate(forms)]
+    assert all(forms[r.doc_id][0][r.start : r.end] == r.value and forms[r.doc_id][0].startswith(r.before) for r in rows)
+
+
 def test_empty_tables(spark, documents):
     none, labels = documents.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
