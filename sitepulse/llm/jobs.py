@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language_model, mixing, near_duplicates, nearest, personal_data, quality, sharding, toxicity
+from . import (
+    decontamination, language_model, mixing, near_duplicates, nearest, packing, periodic_runs, personal_data, quality, sharding, toxicity,
+)
 from .batches import remainder
 
 #: Weight of a source at the start and the end of training, dealt to the sources in turn.
@@ -103,3 +105,23 @@ def personal_data_finds(spark: SparkSession, tables: str) -> DataFrame:
     base = personal_data.KINDS[:4]
     digest = F.sha2(listed(F.filter("finds", lambda f: f["kind"].isin(*base))), 256)
     return found.select("doc_id", *map(count, base), digest.alias("base_sha256"), listed(F.col("finds")).alias("spans"))
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048 tokens."""
+    pieces = packing.pack(read_table(spark, tables, "documents"), size=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one of most periods, and digests of all and of the text without repeats."""
+    marked = periodic_runs.mark_runs(documents.select("doc_id", "text"), drop=("text",))
+    # Fractions compare exactly as products; runs are in order, so the first of equal ones stays.
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return marked.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "_longest.start", "_longest.length", "_longest.period",
+        F.expr("1000 * _longest.length div _longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
