@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (
-    decontamination, language_model, mixing, near_duplicates, nearest, packing, periodic_runs, personal_data, quality, sharding, toxicity,
+    alignment, decontamination, language_model, mixing, near_duplicates, nearest, packing, periodic_runs, personal_data, quality, sharding, toxicity,
 )
 from .batches import remainder
 
@@ -125,3 +125,11 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         F.expr("1000 * _longest.length div _longest.period").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual its pairs are in the corpus."""
+    scored, _ = alignment.align_tokenizers(read_table(spark, tables, "documents"))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )

@@ -97,3 +97,60 @@ def personal_data(text):
 
 def checksum(key):
     return zlib.crc32(str(key).encode())
+
+
+def periodic_runs(words):
+    """(start, length, period) of every run of at least six words and four periods, period by period."""
+    found = []
+    for q in range(1, len(words) // 4 + 1):
+        i = 0
+        while i + q < len(words):
+            j = i
+            while j + q < len(words) and words[j] == words[j + q]:
+                j += 1
+            smaller = (p for p in range(1, q) if all(words[k] == words[k + p] for k in range(i, j + q - p)))
+            if j > i and j + q - i >= max(6, 4 * q) and next(smaller, None) is None:
+                found.append((i, j + q - i, q))
+            i = j + 1
+    return sorted(found, key=lambda r: (r[0], r[2]))
+
+
+def least_cut_cost(places, costs, size):
+    """The least total cost of cuts at some of ``places``, from the first to the last one."""
+    total = [0]
+    for j in range(1, len(places)):
+        lengths = ((total[i], places[j] - places[i]) for i in range(j) if places[j] - places[i] <= size)
+        total.append(costs[j] + min(t + (0 if n & (n - 1) == 0 else size - n) for t, n in lengths))
+    return total
+
+
+def alignments(docs, encode_bytes, encode_pieces):
+    """Tokens, groups and links of every text; both encoders return (id, bytes) of each token."""
+    rows, times = {}, Counter()
+    for doc, text in docs:
+        a, b = (encode_bytes(" " + text), encode_pieces(text)) if text else ([], [])
+        if {b"".join(t for _, t in side) for side in (a, b)} != {f" {text}".encode()}:
+            a, b = [], []
+        ends = []
+        for side in (a, b):
+            at, found = 0, {}
+            for i, (token, held) in enumerate(side):
+                at += len(held)
+                found[at] = i, token
+            ends.append(found)
+        both = sorted(ends[0].keys() & ends[1].keys())
+        links = [(ends[0][e][1], ends[1][e][1]) for e in both]
+        cuts = [(-1, -1), *((ends[0][e][0], ends[1][e][0]) for e in both)]
+        groups = ";".join(
+            "|".join(",".join(str(t) for t, _ in side[f + 1 : to + 1]) for side, f, to in zip((a, b), begin, end)) for begin, end in zip(cuts, cuts[1:])
+        )
+        rows[doc] = len(a), len(b), links, groups
+        times.update(links)
+    highest = Counter()
+    for (_, piece), n in times.items():
+        highest[piece] = max(highest[piece], n)
+    return times, {
+        doc: (a, b, len(links), hashlib.sha256(groups.encode()).hexdigest() if links else "",
+              sum(times[link] == highest[link[1]] for link in links), sum(times[link] for link in links))
+        for doc, (a, b, links, groups) in rows.items()
+    }
