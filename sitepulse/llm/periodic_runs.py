@@ -61,16 +61,15 @@ def repeating_stretches(words: np.ndarray, text: np.ndarray) -> list[tuple[int,
 
 
 class SuffixTree:
-    """Ukkonen's suffix tree of a sequence of numbers whose last one occurs once."""
-
-    def __init__(self, word: list[int]):
-        self.word = word
-        size = len(word)
-        # Node 0 is the root; an edge is found by its upper node and its first number.
-        self.start, self.end, self.link = [0], [0], [0]
-        self.suffix = [-1]
-        self.child: dict[tuple[int, int], int] = {}
-        start, end, link, suffix, child = self.start, self.end, self.link, self.suffix, self.child
+    """Ukkonen's suffix tree of a sequence of numbers below ``most`` whose last one occurs once."""
+
+    def __init__(self, word: list[int], most: int):
+        self.size, self.most = size, most = len(word), most
+        # Node 0 is the root. Edges are found by upper node * most + first number. Leaves have a suffix, others a depth.
+        self.child: dict[int, int] = {}
+        self.suffix, self.depth = [-1], [0]
+        start, end, link = [0], [0], [0]
+        child, suffix, depth = self.child, self.suffix, self.depth
         node = edge = length = waiting = 0
         for i, c in enumerate(word):
             waiting += 1
@@ -78,81 +77,88 @@ class SuffixTree:
             while waiting:
                 if not length:
                     edge = i
-                down = child.get((node, word[edge]))
+                key = node * most + word[edge]
+                down = child.get(key)
                 if down is None:
-                    child[node, word[edge]] = len(start)
-                    start.append(i), end.append(size), link.append(0), suffix.append(i - waiting + 1)
+                    child[key] = len(start)
                     if last:
                         link[last] = node
                     last = 0
                 else:
-                    span = end[down] - start[down]
+                    first = start[down]
+                    span = end[down] - first
                     if length >= span:
                         edge, length, node = edge + span, length - span, down
                         continue
-                    if word[start[down] + length] == c:
+                    if word[first + length] == c:
                         if last:
                             link[last] = node
                         length += 1
                         break
                     split = len(start)
-                    start.append(start[down]), end.append(start[down] + length), link.append(0), suffix.append(-1)
-                    child[node, word[edge]] = split
-                    child[split, c] = len(start)
-                    start.append(i), end.append(size), link.append(0), suffix.append(i - waiting + 1)
-                    start[down] += length
-                    child[split, word[start[down]]] = down
+                    start.append(first)
+                    end.append(first + length)
+                    link.append(0)
+                    suffix.append(-1)
+                    depth.append(waiting - 1)
+                    child[key] = split
+                    start[down] = first + length
+                    child[split * most + word[first + length]] = down
+                    child[split * most + c] = split + 1
                     if last:
                         link[last] = split
                     last = split
+                start.append(i)
+                end.append(size)
+                link.append(0)
+                suffix.append(i - waiting + 1)
+                depth.append(0)
                 waiting -= 1
                 if node:
                     node = link[node]
                 elif length:
                     length, edge = length - 1, i - waiting + 1
 
-    def tour(self, separators: int, turned: bool = False) -> tuple[np.ndarray, list[int]]:
-        """Ranks of the suffixes in the order of the numbers, or in the opposite one, and depths along an Euler tour.
+    def tour(self) -> tuple[np.ndarray, "RangeMinimum"]:
+        """Ranks of the suffixes in order, and the depths along an Euler tour of the tree.
 
-        Numbers below ``separators`` come first in both orders. The tour holds
-        the length of each suffix at twice its rank and, between two suffixes,
-        that of their deepest common ancestor.
+        The tour holds the length of each suffix at twice its rank and, between
+        two suffixes, that of their deepest common ancestor.
         """
-        upper: dict[int, list[int]] = {}
-        for (node, _), down in self.child.items():
-            upper.setdefault(node, []).append(down)
-        word, start, end, suffix = self.word, self.start, self.end, self.suffix
-
-        def place(node: int) -> int:
-            first = word[start[node]]
-            return first if first < separators or not turned else 2 * separators + len(word) - first
-
-        order: list[int] = []
-        depths: list[int] = []
-        stack = [(0, 0)]
+        keys = np.fromiter(self.child.keys(), np.int64, len(self.child))
+        order = np.argsort(keys)
+        downs = np.fromiter(self.child.values(), np.int64, len(self.child))[order].tolist()
+        begin = np.searchsorted(keys[order], np.arange(len(self.suffix) + 1) * self.most).tolist()
+        suffix, depth = self.suffix, self.depth
+        leaves: list[int] = []
+        between: list[int] = []
+        stack = [0]
         while stack:
-            node, depth = stack.pop()
+            node = stack.pop()
             if node < 0:
-                depths.append(depth)
+                between.append(~node)
             elif suffix[node] >= 0:
-                order.append(suffix[node])
-                depths.append(len(word) - suffix[node])
+                leaves.append(suffix[node])
             else:
-                depth += end[node] - start[node]
-                downs = sorted(upper[node], key=place, reverse=True)
-                stack.append((downs[0], depth))
-                for down in downs[1:]:
-                    stack += [(-1, depth), (down, depth)]
-        rank = np.empty(len(word), np.int64)
-        rank[order] = np.arange(len(word))
-        return rank, depths
+                first, last = begin[node], begin[node + 1] - 1
+                stack.append(downs[last])
+                again = ~depth[node]
+                while last > first:
+                    last -= 1
+                    stack += (again, downs[last])
+        depths = np.empty(2 * self.size - 1, np.int32)
+        depths[::2] = self.size - np.array(leaves)
+        depths[1::2] = between
+        rank = np.empty(self.size, np.int64)
+        rank[leaves] = np.arange(self.size)
+        return rank, RangeMinimum(depths)
 
 
 class RangeMinimum:
     """Least values of any ranges of an array, from those of ranges of each power of two."""
 
-    def __init__(self, values: list[int]):
-        self.levels = [np.array(values, np.int32)]
+    def __init__(self, values: np.ndarray):
+        self.levels = [values]
         while 2 ** len(self.levels) <= len(values):
             half = 2 ** (len(self.levels) - 1)
             self.levels.append(np.minimum(self.levels[-1][:-half], self.levels[-1][half:]))
@@ -167,39 +173,37 @@ class RangeMinimum:
         return out
 
 
-def _next_smaller(rank: np.ndarray) -> np.ndarray:
+def _next_smaller(ranks: list[int]) -> np.ndarray:
     """For each place the next one with a smaller rank, or the end."""
-    out, waiting = [len(rank)] * len(rank), []
-    for i, r in enumerate(rank.tolist()):
-        while waiting and waiting[-1][0] > r:
-            out[waiting.pop()[1]] = i
-        waiting.append((r, i))
+    out, waiting = [len(ranks)] * len(ranks), []
+    for i, r in enumerate(ranks):
+        while waiting and ranks[waiting[-1]] > r:
+            out[waiting.pop()] = i
+        waiting.append(i)
     return np.array(out)
 
 
-def _runs(words: list[int], separators: int) -> np.ndarray:
-    """(start, length, period) of every run of ``words``, in which numbers below ``separators`` occur once; the last is one."""
+def _runs(words: list[int], most: int) -> np.ndarray:
+    """(start, length, period) of every run of ``words``, numbers below ``most`` of which the last one occurs once."""
     size = len(words)
-    tree = SuffixTree(words)
-    turned, _ = tree.tour(separators, turned=True)
-    forward, depths = tree.tour(separators)
-    # Suffixes of the reversal stand for what comes before a place; the last separator ends it too.
-    backward, depths_back = SuffixTree([*reversed(words[:-1]), words[-1]]).tour(separators)
-    after, before = RangeMinimum(depths), RangeMinimum(depths_back)
+    rank, after = SuffixTree(words, most).tour()
+    # Suffixes of the reversal stand for what comes before a place; the last word ends it too.
+    rank_back, before = SuffixTree([*reversed(words[:-1]), words[-1]], most).tour()
 
     def common(rank: np.ndarray, minima: RangeMinimum, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return minima.least(2 * np.minimum(rank[a], rank[b]), 2 * np.maximum(rank[a], rank[b]))
 
     place = np.arange(size)
     found = []
-    for rank in (forward, turned):
-        period = _next_smaller(rank) - place
+    for ordered in (rank, -rank):
+        # The longest Lyndon word at a place ends before the next smaller suffix.
+        period = _next_smaller(ordered.tolist()) - place
         i = place[place + period < size]
         q = period[i]
-        length = q + common(forward, after, i, i + q)
+        later = common(rank, after, i, i + q)
         earlier = np.zeros(len(i), np.int64)
-        earlier[i > 0] = common(backward, before, size - 1 - i[i > 0], size - 1 - i[i > 0] - q[i > 0])
-        length += earlier
+        earlier[i > 0] = common(rank_back, before, size - 1 - i[i > 0], size - 1 - i[i > 0] - q[i > 0])
+        length = earlier + q + later
         long = length >= np.maximum(LEAST_WORDS, LEAST_PERIODS * q)
         found.append(np.stack([i - earlier, length, q], axis=1)[long])
     return np.unique(np.concatenate(found), axis=0)
@@ -221,7 +225,7 @@ def find_runs(texts: list[list[bytes]], stretches: list[tuple[int, int, int]]) -
                 begins.append(len(words))
                 words += [numbers.setdefault(w, len(waiting) + len(numbers)) for w in texts[text][start:end]]
                 words.append(separator)
-            runs = _runs(words, len(waiting))
+            runs = _runs(words, len(waiting) + len(numbers))
             for run, of in zip(runs.tolist(), np.searchsorted(begins, runs[:, 0], side="right") - 1):
                 text, start, _ = waiting[of]
                 found[text].append((run[0] - begins[of] + start, run[1], run[2]))
