@@ -10,6 +10,10 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The expected observation time layout: yyyy-MM-dd HH:mm.
 OBS_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
+# Other layouts in use: yyyy/MM/dd HH:mm and yyyyMMddHHmm.
+SLASHED_TIME_LAYOUT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+PACKED_TIME_LAYOUT = r"^[0-9]{12}\z"
+
 
 def typed_value(text: Column) -> Column:
     """The reading as a double, or null when the trimmed text is not a plain number."""
@@ -22,6 +26,13 @@ def typed_time(text: Column) -> Column:
     return F.when(text.rlike(OBS_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
+def any_time(text: Column) -> Column:
+    """The observation time in any layout that sites use: yyyy-MM-dd HH:mm, yyyy/MM/dd HH:mm or yyyyMMddHHmm."""
+    slashed = F.when(text.rlike(SLASHED_TIME_LAYOUT), F.replace(text, F.lit("/"), F.lit("-")))
+    packed = F.when(text.rlike(PACKED_TIME_LAYOUT), F.regexp_replace(text, r"^(....)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5"))
+    return typed_time(F.coalesce(slashed, packed, text))
+
+
 def integer_index(text: Column) -> Column:
     """A snapshot row index read as an integer (text order would put 10 before 2)."""
     return text.try_cast("long")

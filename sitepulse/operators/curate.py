@@ -130,6 +130,11 @@ def curate_kind(raw: DataFrame, feeds: DataFrame, kind: str, typed: bool = False
     return rows.select(*out, F.col("hour"))
 
 
+def curated_cells(rows: DataFrame, kind: str) -> DataFrame:
+    """Curated rows of any kind in one shape: kind, hour, id, plant and ``cells``, the kind's columns between id and plant."""
+    return rows.select(F.lit(kind).alias("kind"), "hour", "id", "plant", F.array(*OUTPUT_COLUMNS[kind][1:-1]).alias("cells"))
+
+
 def typed_readings(raw: DataFrame, feeds: DataFrame, kind: str) -> DataFrame:
     """Typed curated rows in a shape shared by all numeric kinds."""
     cur = curate_kind(raw, feeds, kind, typed=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -64,14 +65,18 @@ class replacing_coder:
     """Context in which encode/decode replace unmappable characters.
 
     Expressions capture the setting when they are analysed, so a DataFrame
-    built inside the context keeps the replacing behaviour afterwards.
+    built inside the context keeps the replacing behaviour afterwards. One
+    thread at a time is inside, as the setting belongs to the session.
     """
 
+    _alone = threading.RLock()
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.before: str | None = None
 
     def __enter__(self) -> "replacing_coder":
+        self._alone.acquire()
         enable_legacy_charsets(self.spark)
         self.before = self.spark.conf.get(_CODING_ERROR_ACTION, "false")
         self.spark.conf.set(_CODING_ERROR_ACTION, "true")
@@ -79,3 +84,34 @@ class replacing_coder:
 
     def __exit__(self, *exc) -> None:
         self.spark.conf.set(_CODING_ERROR_ACTION, self.before or "false")
+        self._alone.release()
+
+
+class many_files:
+    """Context for writes of many small files: even little data is spread over all cores.
+
+    Adaptive execution gives a task at least ``minPartitionSize`` of data, as
+    bytes are what costs most elsewhere; here every file does. Writes may
+    overlap in several threads: the last one out restores the setting.
+    """
+
+    _setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    _lock = threading.Lock()
+    _inside: dict[int, list] = {}
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self) -> None:
+        with self._lock:
+            held = self._inside.setdefault(id(self.spark), [0, self.spark.conf.get(self._setting)])
+            held[0] += 1
+            self.spark.conf.set(self._setting, "16k")
+
+    def __exit__(self, *exc) -> None:
+        with self._lock:
+            held = self._inside[id(self.spark)]
+            held[0] -= 1
+            if not held[0]:
+                self.spark.conf.set(self._setting, held[1])
+                del self._inside[id(self.spark)]

@@ -11,38 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import many_files
+
 # Largest number of rows in one written file; bigger partitions get more files.
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def _spread(df: DataFrame, partition_cols) -> list:
-    """Columns that deal rows to write tasks: long partitions of numbered rows go to several."""
-    numbered = [F.floor(F.col("id") / MAX_ROWS_PER_FILE)] if "id" in df.columns else []
-    return [*partition_cols, *numbered]
-
-
-def write_by_hour(df: DataFrame, path: str, partition_cols=("hour",)) -> None:
+def write_by_hour(df: DataFrame, path: str, partition_cols=("hour",), replaced: DataFrame | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only those partitions.
 
-    Rows are hashed on the partition columns into as many tasks as the
-    cluster has cores, so hours are written in parallel, one file each. An
-    hour of more than ``MAX_ROWS_PER_FILE`` rows is split by its row ``id``
-    over several tasks.
+    Adaptive execution sizes the write tasks by their data: small partitions
+    share a task and an oversized one is split over several. Partitions listed
+    in ``replaced`` that get no row are emptied: each keeps one row of nulls,
+    which ``read_by_hour`` skips.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    (
-        df.repartition(n, *_spread(df, partition_cols))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    if replaced is not None:
+        df = df.unionByName(replaced.join(df.select(*partition_cols), [*partition_cols], "left_anti"), allowMissingColumns=True)
+    with many_files(df.sparkSession):
+        (
+            df.hint("rebalance", *partition_cols)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
 
 
 def read_by_hour(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a dataset written by ``write_by_hour`` with its partition columns as text."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a dataset of numbered rows written by ``write_by_hour`` with its partition columns as text."""
+    return spark.read.schema(schema).parquet(path).where(F.col("id").isNotNull())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

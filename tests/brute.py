@@ -41,11 +41,11 @@ def cell(item, name):
     return text if text not in (None, "") else None
 
 
-def parsed(root: str):
+def parsed(root: str, keep=lambda r: True):
     """response rows with status, and their items' cells."""
     fields = {f["feed_id"]: f["fields"] for f in table(root, "feeds")}
     out = []
-    for r in distinct_responses(root):
+    for r in filter(keep, distinct_responses(root)):
         status, items = classify(r["payload"])
         cells = [[cell(it, n) for n in fields[r["feed_id"]]] for it in items]
         out.append(dict(r, status=status, cells=cells, elements=items))
@@ -67,11 +67,11 @@ def encodable(text) -> bool:
         return False
 
 
-def carry_forward(root: str, first: str = "2025-06-01_00", last: str = "2025-06-03_23"):
+def carry_forward(root: str, first: str = "2025-06-01_00", last: str = "2025-06-03_23", keep=lambda r: True):
     """Per plant feed-hour with responses: outcome, source_hour, is_carried, stored cells."""
     feeds = [f for f in table(root, "feeds") if f["plant"] is not None and f["carry"]]
     by_feed_hour = {}
-    for r in parsed(root):
+    for r in parsed(root, keep):
         by_feed_hour.setdefault((r["feed_id"], r["hour"]), []).append(r)
     seed = key_hour(first, -1)
     seeded = set()
@@ -102,3 +102,22 @@ def carry_forward(root: str, first: str = "2025-06-01_00", last: str = "2025-06-
                     prev_stored, prev_source = src is not None, src
             hour = key_hour(hour, 1)
     return out
+
+
+def plant_snapshots(root: str, keep=lambda r: True):
+    """(kind, plant, hour) -> (row_idx, cells) of every stored plant snapshot, from the responses that ``keep`` lets through."""
+    decisions = carry_forward(root, keep=keep)
+    fresh = {(d["feed_id"], d["hour"]): d["kept"]["cells"] for d in decisions if d["outcome"] == "fresh"}
+    seeds: dict = {}
+    for kind in {d["kind"] for d in decisions}:
+        for r in table(root, f"raw_{kind}"):
+            if r["hour"] == "2025-05-31_23":
+                cells = tuple(v for c, v in r.items() if c not in ("idx", "plant", "hour"))
+                seeds.setdefault((kind, r["plant"]), []).append((int(r["idx"]), cells))
+    out = {}
+    for d in decisions:
+        if d["stored"]:
+            rows = fresh.get((d["feed_id"], d["source_hour"]))
+            held = [(i, tuple(c)) for i, c in enumerate(rows)] if rows else sorted(seeds[d["kind"], d["plant"]])
+            out[d["kind"], d["plant"], d["hour"]] = held
+    return out
