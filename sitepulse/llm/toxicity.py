@@ -4,7 +4,9 @@ Texts are compared by the cosine of their TF-IDF vectors over every term of
 the examples. Terms that stand out in toxic examples weigh more, so a few
 insults count in a long text; no term is left out. Each text is compared with
 all examples, hence the neighbours are exact. The votes of the neighbours,
-weighted by similarity, give the score.
+weighted by similarity, give a share of toxic ones. Toxic texts have many clean
+neighbours too, so the share is calibrated: every example is judged by the
+others, and a logistic curve fitted to that turns shares into probabilities.
 """
 
 from __future__ import annotations
@@ -36,10 +38,14 @@ def count_terms(texts: Iterable[bytes]) -> Iterator[Terms]:
 class ExampleIndex:
     """Labelled examples by term; equal vectors are one entry with all their votes.
 
+    ``curve`` holds slope and offset of the logistic curve that makes a score of a share.
+
     ``examples`` are (doc_id, label, terms, counts) with the bytes of 64-bit
     hashes and of 32-bit counts.
     """
 
+    curve = (1.0, 0.0)
+
     def __init__(self, examples: Iterable[tuple[int, int, bytes, bytes]]):
         votes: dict[tuple[bytes, bytes], list[int]] = {}
         for doc_id, label, terms, counts in examples:
@@ -54,6 +60,7 @@ class ExampleIndex:
         entries = sorted(votes.items(), key=lambda e: e[1][2])
         votes.clear()
         self.votes = np.array([v for _, v in entries], np.int64).reshape(-1, 3)
+        self.entries = {xxhash.xxh3_128_digest(t + c): i for i, ((t, c), _) in enumerate(entries)}
         self.size = len(entries)
 
         rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(c) // 4 for (_, c), _ in entries])
@@ -116,22 +123,51 @@ class ExampleIndex:
                 score += np.bincount(np.concatenate([self.rows[p] for p in parts]), held, self.size)
         return scores
 
-    def vote(self, score: np.ndarray, k: int) -> tuple[float, list[int]]:
+    def vote(self, score: np.ndarray, k: int, own: tuple[int, int] | None = None) -> tuple[float, list[int]]:
         """Share of toxic votes among the ``k`` most similar entries, and the keys of their examples.
 
-        Ties go to the earlier entry; entries without a common term have no vote.
+        Ties go to the earlier entry; entries without a common term have no
+        vote. ``own``, an entry and a label, is one vote that does not count.
         """
+        votes = self.votes[:, :2]
+        if own:
+            entry, label = own
+            votes = votes.copy()
+            votes[entry] -= (label, 1)
+            score[entry] *= votes[entry, 1] > 0
         least = np.partition(score, self.size - k)[self.size - k] if self.size > k else 0.0
         near = np.flatnonzero((score > 0) & (score >= least - 1e-12))
         close = np.round(score[near], 12)
         first = np.lexsort((near, -close))[:k]
         near, close = near[first], close[first] ** 2
-        toxic, count = close @ self.votes[near, 0] + self.rate, close @ self.votes[near, 1] + 1
+        toxic, count = close @ votes[near, 0] + self.rate, close @ votes[near, 1] + 1
         return float(toxic / count), self.votes[near, 2].tolist()
 
+    def score(self, share: float) -> float:
+        """The probability that a text with this share of toxic votes is toxic."""
+        slope, offset = self.curve
+        return float(1 / (1 + np.exp(-slope * np.log(share / (1 - share)) - offset)))
+
+
+def fit_curve(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve over the log-odds of ``shares`` that fits ``labels`` best.
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000) -> ExampleIndex:
-    """An index of every term of at most ``rows`` labelled examples."""
+    Newton's steps; a weak pull towards slope 1 and offset 0 keeps them finite
+    where shares part the labels without error.
+    """
+    x = np.stack([np.log(shares / (1 - shares)), np.ones(len(shares))], axis=1)
+    start = at = np.array([1.0, 0.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ at))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (labels - p) - (at - start))
+        at = at + step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-9))
+        if np.abs(step).max() < 1e-6:
+            break
+    return (float(at[0]), float(at[1])) if at[0] > 0 else (1.0, 0.0)
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000, k: int = 15) -> ExampleIndex:
+    """An index of every term of at most ``rows`` labelled examples, calibrated for votes of ``k`` neighbours."""
     sample = labelled_sample(documents, labels, "toxic", rows)
 
     def count(batch):
@@ -140,9 +176,33 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000) ->
 
     examples = (
         add_columns(sample, "terms binary, counts binary", lambda: count, drop=("text",))
-        .groupBy("doc_id").agg(F.min(F.struct("label", "terms", "counts")).alias("row")).select("doc_id", "row.*")
+        .groupBy("doc_id").agg(F.min(F.struct("label", "terms", "counts")).alias("row")).select("doc_id", "row.*").checkpoint()
     )
-    return ExampleIndex((r.doc_id, r.label, bytes(r.terms), bytes(r.counts)) for r in examples.toLocalIterator())
+    index = ExampleIndex((r.doc_id, r.label, bytes(r.terms), bytes(r.counts)) for r in examples.toLocalIterator())
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+
+    def judge():
+        index = shared.value
+
+        def compute(batch):
+            shares = [None] * batch.num_rows
+            rows = [*zip(*(batch.column(c).to_pylist() for c in ("label", "terms", "counts")))]
+            for first in range(0, len(rows), _TOGETHER):
+                part = [(label, t, c) for label, t, c in rows[first : first + _TOGETHER]]
+                known = [index.known((np.frombuffer(t, np.uint64), np.frombuffer(c, np.int32))) for _, t, c in part]
+                for i, ((label, t, c), score) in enumerate(zip(part, index.similarities(known))):
+                    if t:
+                        shares[first + i] = index.vote(score, k, (index.entries[xxhash.xxh3_128_digest(t + c)], label))[0]
+            return {"share": shares}
+
+        return compute
+
+    judged = add_columns(examples.select("label", "terms", "counts"), "share double", judge, drop=("terms", "counts"))
+    # Two numbers for each of at most ``rows`` examples.
+    found = judged.where("share is not null").toPandas()
+    if len(found):
+        index.curve = fit_curve(found["share"].to_numpy(), found["label"].to_numpy())
+    return index
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, k: int = 15, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -159,7 +219,8 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, k: int = 15, drop:
 
         def judge(waiting: dict[bytes, Terms]) -> None:
             for key, score in zip(waiting, index.similarities([*waiting.values()])):
-                known[key] = index.vote(score, k)
+                share, evidence = index.vote(score, k)
+                known[key] = index.score(share), evidence
             waiting.clear()
 
         def compute(batch):
