@@ -97,11 +97,14 @@ def test_long_hours_are_numbered_and_written_in_parts(spark, monkeypatch, tmp_pa
     rows = [(str(i) if i else None, p, "h", o) for o, p in enumerate(("B", "A")) for i in range(50)]
     df = spark.createDataFrame(rows, "id string, plant string, hour string, plant_ord int").repartition(4)
     numbered = curate.with_row_ids(df.withColumn("own", F.col("id")))
-    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "200b")
+    # An hour is split when it exceeds the size that adaptive execution aims at; rows must come from several tasks for that.
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200b", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     curated.write_by_hour(numbered, str(tmp_path / "out"))
-    spark.conf.set(setting, before)
+    for name, value in before.items():
+        spark.conf.set(name, value)
     got = spark.read.parquet(str(tmp_path / "out")).withColumn("file", F.input_file_name()).orderBy("id").collect()
     assert [(r.id, r.own, r.plant) for r in got] == [(n, i, p) for n, (i, p, _, _) in enumerate(rows)]
     assert len({re.search(r"part-(\d+)", r.file)[1] for r in got}) > 2
