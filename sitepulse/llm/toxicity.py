@@ -200,6 +200,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000, k:
     judged = add_columns(examples.select("label", "terms", "counts"), "share double", judge, drop=("terms", "counts"))
     # Two numbers for each of at most ``rows`` examples.
     found = judged.where("share is not null").toPandas()
+    shared.destroy()  # scoring sends the index again, with its curve
     if len(found):
         index.curve = fit_curve(found["share"].to_numpy(), found["label"].to_numpy())
     return index
