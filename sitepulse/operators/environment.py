@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.hours import hour_number
+from ..functions.hours import hour_number, shift_hour
 from ..functions.values import integer_index, typed_value
 from .generation import labelled_rows
 
@@ -88,6 +88,21 @@ def radiation_spikes(raw_radiorate: DataFrame, factor: float = 3.0, min_points:
     return s.select("plant", "tag", "hour", "value", "baseline", (F.col("value") / F.col("baseline")).alias("ratio"))
 
 
+def dose_spikes_with_rain(spikes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Dose-rate spikes with the rain of their last three hours and the posts of the site that rose together.
+
+    Rain washes radon products out of the air, which all posts of a site see;
+    a spike of a single post in dry weather points to its sensor.
+    """
+    hours = F.explode(F.array(*[shift_hour(F.col("hour"), -h) for h in range(3)]))
+    asked = spikes.select("plant", "hour").distinct().select("plant", "hour", hours.alias("_hour"))
+    rain = weather.select("plant", F.col("hour").alias("_hour"), "rain_mm")
+    fallen = asked.join(rain, ["plant", "_hour"]).groupBy("plant", "hour").agg(F.sum("rain_mm").alias("rain_mm"))
+    together = spikes.groupBy("plant", "hour").agg(F.count(F.lit(1)).alias("posts"))
+    found = spikes.join(fallen, ["plant", "hour"], "left").join(together, ["plant", "hour"])
+    return found.select("plant", "tag", "hour", "value", "ratio", "rain_mm", "posts")
+
+
 def approx_dose_quantiles(raw_radiorate: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Per site: exact count and estimated 50th, 95th and 99th percentile dose rates."""
     rows = raw_radiorate.withColumn("_v", typed_value(F.col("obs_value"))).filter(F.col("_v").isNotNull())

@@ -16,6 +16,8 @@ from .curate import catalogued, derived_columns, rename_by_position
 
 # Label parts that mark a unit's electrical output reading.
 GENERATOR, OUTPUT = "발전기", "출력"
+# Those of its thermal output.
+REACTOR, THERMAL_OUTPUT = "원자로", "열출력"
 UNIT = ("plant", "plant_num")
 
 
@@ -26,12 +28,47 @@ def labelled_rows(raw: DataFrame, feeds: DataFrame, kind: str) -> DataFrame:
     return rows.select(*rows.columns, *[c.alias(n) for n, c in derived.items()])
 
 
+def hourly_unit_reading(raw_pwr: DataFrame, feeds: DataFrame, component: str, measure: str, name: str) -> DataFrame:
+    """Per unit and hour: the mean typed value of one measure as ``name``, and the number of its rows."""
+    rows = labelled_rows(raw_pwr, feeds, "pwr")
+    rows = rows.filter((F.col("component") == component) & (F.col("measure") == measure))
+    return rows.groupBy(*UNIT, "hour").agg(F.avg(typed_value(F.col("value"))).alias(name), F.count(F.lit(1)).alias("rows"))
+
+
 def hourly_unit_output(raw_pwr: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per unit and hour: mean typed output (MW) and number of output rows."""
-    rows = labelled_rows(raw_pwr, feeds, "pwr")
-    rows = rows.filter((F.col("component") == GENERATOR) & (F.col("measure") == OUTPUT))
-    return rows.groupBy(*UNIT, "hour").agg(
-        F.avg(typed_value(F.col("value"))).alias("output_mw"), F.count(F.lit(1)).alias("rows")
+    return hourly_unit_reading(raw_pwr, feeds, GENERATOR, OUTPUT, "output_mw")
+
+
+def unit_shutdown_periods(hourly: DataFrame) -> DataFrame:
+    """Every run of hours at zero output of a unit, its return to service and the energy lost.
+
+    Hours without a value are passed over. The energy is what the unit makes
+    on average while it runs; ``back_hour`` is null when the data ends first.
+    """
+    out, by_hour = F.col("output_mw"), Window.partitionBy(*UNIT).orderBy("hour")
+    known = hourly.filter(out.isNotNull()).withColumns({
+        "_run": F.sum((out != 0).cast("long")).over(by_hour),
+        "_next": F.lead("hour").over(by_hour),
+        "_usual": F.avg(F.when(out > 0, out)).over(Window.partitionBy(*UNIT)),
+    })
+    periods = known.filter(out == 0).groupBy(*UNIT, "_run").agg(
+        F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"),
+        F.max(F.struct("hour", "_next"))["_next"].alias("back_hour"), F.first("_usual").alias("_usual"),
+    )
+    hours = hour_number(F.col("end_hour")) - hour_number(F.col("start_hour")) + 1
+    return periods.withColumn("hours", hours).select(
+        *UNIT, "start_hour", "end_hour", "hours", "back_hour", (F.col("hours") * F.col("_usual")).alias("lost_mwh")
+    )
+
+
+def unit_thermal_efficiency(output: DataFrame, thermal: DataFrame, water: DataFrame) -> DataFrame:
+    """Per unit and day: electricity as a share of heat over the hours with both, and the cooling water taken in."""
+    both = output.filter("output_mw > 0").join(thermal.filter("thermal_mw > 0").drop("rows"), [*UNIT, "hour"])
+    both = both.join(water.select("plant", "hour", "intake_c"), ["plant", "hour"], "left")
+    return both.groupBy(*UNIT, F.substring("hour", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"), (100 * F.sum("output_mw") / F.sum("thermal_mw")).alias("efficiency_pct"),
+        F.avg("intake_c").alias("intake_c"),
     )
 
 

@@ -46,3 +46,24 @@ def plan_requests(feeds: DataFrame, first: str, last: str) -> DataFrame:
 
     cols = ["feed_id", "source", "kind", "plant", "plant_ord", "carry", "endpoint"]
     return with_hours(feeds.select(*cols), first, last)
+
+
+def feed_states(classified: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per catalogued feed: its responses and whether it ever delivers.
+
+    ``state`` is 'unasked' without responses, 'delivers' with an ok one,
+    'empty' when it answers but never has items, and else 'failing'.
+    """
+    def count(status: str):
+        return F.count(F.when(F.col("status") == status, 1)).alias(status)
+
+    heard = classified.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("responses"), count("ok"), count("no_items"),
+        F.max(F.when(F.col("status") == "ok", F.col("hour"))).alias("last_ok_hour"),
+    )
+    state = (
+        F.when(F.col("responses") == 0, F.lit("unasked")).when(F.col("ok") > 0, F.lit("delivers"))
+        .when(F.col("no_items") > 0, F.lit("empty")).otherwise(F.lit("failing"))
+    )
+    known = feeds.select("feed_id", "kind", "plant").join(heard, "feed_id", "left").fillna(0, ["responses", "ok", "no_items"])
+    return known.select("feed_id", "kind", "plant", "responses", "ok", "no_items", "last_ok_hour", state.alias("state"))

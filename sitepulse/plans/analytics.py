@@ -11,6 +11,7 @@ from ..operators import (
 )
 from ..functions.values import typed_value
 from ..operators import responses as resp
+from ..session import run_folder
 from ..sources.tables import raw_table, raw_tables, read_table
 from . import zones
 
@@ -75,6 +76,35 @@ def unit_output_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return generation.unit_output_gap_fill(_hourly(spark, root))
 
 
+def unit_shutdown_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every shutdown of every unit, its return to service and the energy lost."""
+    return generation.unit_shutdown_periods(_hourly(spark, root))
+
+
+def unit_thermal_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit and day, how much heat became electricity, beside the cooling water's temperature."""
+    feeds = _feeds(spark, root)
+    thermal = generation.hourly_unit_reading(
+        raw_table(spark, root, "pwr"), feeds, generation.REACTOR, generation.THERMAL_OUTPUT, "thermal_mw"
+    )
+    water = environment.outfall_intake_delta(raw_table(spark, root, "inoutwater"), feeds)
+    return generation.unit_thermal_efficiency(_hourly(spark, root), thermal, water)
+
+
+def dose_spikes_with_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Dose-rate spikes with recent rain and the posts that rose together."""
+    return environment.dose_spikes_with_rain(environment.radiation_spikes(raw_table(spark, root, "radiorate")), _pivot(spark, root))
+
+
+def revise_feed_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The state of every catalogued feed; stores a catalog without those that never have data."""
+    feeds = _feeds(spark, root)
+    states = reliability.feed_states(_classified(spark, root), feeds).checkpoint()
+    empty = states.filter("state = 'empty'").select("feed_id")
+    feeds.join(empty, "feed_id", "left_anti").select(*feeds.columns).write.parquet(f"{run_folder(spark, root, 'catalog')}/feeds.parquet")
+    return states
+
+
 def fleet_share_of_demand(spark: SparkSession, root: str) -> DataFrame:
     """Fleet output as a share of national demand, hour by hour."""
     return grid.fleet_share_of_demand(generation.fleet_hourly_output(_hourly(spark, root)), _grid(spark, root))

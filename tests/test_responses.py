@@ -135,3 +135,27 @@ def test_failure_log_counts(spark, root):
     assert got == want
     again = ingestion.failure_log(spark, root).collect()
     assert len(again) == len(rows)
+
+
+def test_feeds_that_never_have_data_leave_the_catalog(spark, root):
+    got = {r.feed_id: tuple(r)[3:] for r in analytics.revise_feed_catalog(spark, root).collect()}
+    heard = collections.defaultdict(list)
+    for r in brute.parsed(root):
+        heard[r["feed_id"]].append(r)
+    want = {}
+    for f in brute.table(root, "feeds"):
+        statuses = [r["status"] for r in heard[f["feed_id"]]]
+        state = "unasked" if not statuses else "delivers" if "ok" in statuses else "empty" if "no_items" in statuses else "failing"
+        last = max((r["hour"] for r in heard[f["feed_id"]] if r["status"] == "ok"), default=None)
+        want[f["feed_id"]] = len(statuses), statuses.count("ok"), statuses.count("no_items"), last, state
+    assert got == want
+
+
+def test_ingest_grid_feed(spark, root):
+    """Fresh hours of the grid feed store the items of their last ok response; failed ones store nothing."""
+    best = {}
+    for r in brute.parsed(root):
+        if r["kind"] == "sukub" and r["status"] == "ok":
+            best[r["hour"]] = max(best.get(r["hour"], r), r, key=lambda r: (r["fetched_at"], r["response_id"]))
+    want = sorted((hour, i, tuple(cells)) for hour, r in best.items() for i, cells in enumerate(r["cells"]))
+    assert sorted((r.hour, r.row_idx, tuple(r.cells)) for r in ingestion.ingest_grid_feed(spark, root).collect()) == want
