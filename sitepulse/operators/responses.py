@@ -119,9 +119,11 @@ def unencodable_items(spark, responses: DataFrame, feeds: DataFrame) -> DataFram
 def item_field_drift(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per feed and child name: items missing a declared child, and items with undeclared ones."""
     items = parse_items(classify(distinct_responses(responses)), feeds)
-    missing = items.select(
-        "feed_id", "kind", F.explode(F.arrays_zip(F.col("fields").alias("child"), F.col("cells").alias("v"))).alias("z")
-    ).filter(F.col("z.v").isNull()).select("feed_id", "kind", F.col("z.child").alias("child"), F.lit("missing").alias("drift"))
+    # An attribute of the name fills the cell, but is no child.
+    declared = F.explode(F.arrays_zip(F.col("fields").alias("child"), F.col("cells").alias("v"))).alias("z")
+    missing = items.select("feed_id", "kind", xml.child_names(F.col("_item")).alias("_names"), declared).filter(
+        F.col("z.v").isNull() | ~F.array_contains("_names", F.col("z.child"))
+    ).select("feed_id", "kind", F.col("z.child").alias("child"), F.lit("missing").alias("drift"))
     extra_names = F.array_distinct(F.array_except(xml.child_names(F.col("_item")), F.col("fields")))
     extra = items.select("feed_id", "kind", F.explode(extra_names).alias("child")).withColumn("drift", F.lit("extra"))
     both = missing.unionByName(extra)

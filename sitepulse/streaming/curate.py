@@ -1,7 +1,7 @@
 """Incremental curation of generation snapshots as raw hours land.
 
-Each batch appends its rows to a staging table; an hour is complete once
-every catalogued feed has a snapshot for it or a later hour has arrived.
+Each batch appends its rows to a staging table; an hour is complete once a
+later hour has arrived, however many batches held its rows.
 Complete hours are curated with the batch curation (same ids); rows that
 arrive for an hour already written make it be curated again. ``finish``
 curates the hours still open when the input ends.
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..catalog import plant_feeds
 from ..operators import curate
 from ..sources.curated import exists, write_by_hour
 from .state_tables import materialize, read_keys, replace_keys
@@ -36,7 +35,6 @@ def curate_hours(spark: SparkSession, staged: DataFrame, feeds: DataFrame, hours
 def start_curate(spark: SparkSession, stream: DataFrame, feeds: DataFrame, kind: str, work: str, checkpoint: str) -> StreamingQuery:
     """Start the job; curated rows land in ``{work}/curated`` partitioned by hour."""
     staging, out = f"{work}/staging", f"{work}/curated"
-    n_feeds = plant_feeds(feeds, kind).count()
 
     def update(batch: DataFrame, batch_id: int) -> None:
         hours = batch.select("hour").distinct()
@@ -46,8 +44,7 @@ def start_curate(spark: SparkSession, stream: DataFrame, feeds: DataFrame, kind:
         staged = spark.read.parquet(staging)
         open_hours = _open_hours(spark, staged, out).union(hours).distinct()
         latest = staged.agg(F.max("hour")).first()[0]
-        feeds_per_hour = staged.join(open_hours, "hour", "left_semi").groupBy("hour").agg(F.countDistinct("plant").alias("n"))
-        ready = feeds_per_hour.filter((F.col("hour") < F.lit(latest)) | (F.col("n") >= n_feeds)).select("hour")
+        ready = open_hours.filter(F.col("hour") < F.lit(latest))
         if ready.limit(1).count():
             curate_hours(spark, staged, feeds, ready, kind, out)
 

@@ -5,7 +5,8 @@ three hours after its hour started. Per feed-hour the latest counted
 response is kept by a streaming aggregation whose state is dropped once the
 event-time watermark (on the hour start) passes. Each emitted feed-hour
 gives one plant-hour, written into its own (hour, plant) partition, so a
-re-emitted or replayed feed-hour replaces its row instead of adding to it.
+re-emitted or replayed feed-hour replaces its row instead of adding to it. A
+later response without unit rows empties the partition.
 """
 
 from __future__ import annotations
@@ -62,6 +63,11 @@ def start_unit_output(spark: SparkSession, stream: DataFrame, feeds: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = plant_hour_output(batch, feeds)
-        write_by_hour(out, sink, partition_cols=("hour", "plant"))
+        write_by_hour(out, sink, partition_cols=("hour", "plant"), replaced=batch.select("hour", "plant").distinct())
 
     return kept.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
+
+def read_unit_output(spark: SparkSession, sink: str) -> DataFrame:
+    """The stored plant-hours; emptied ones hold a row without values."""
+    return spark.read.parquet(sink).where(F.col("units").isNotNull()).select("plant", "hour", "output_mw", "units")

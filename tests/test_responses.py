@@ -6,6 +6,7 @@ import collections
 
 import pytest
 
+from sitepulse.operators import responses as resp
 from sitepulse.plans import analytics, ingestion
 
 from . import brute
@@ -52,15 +53,24 @@ def test_item_field_drift(spark, root):
         if r["status"] != "ok":
             continue
         names = fields[r["feed_id"]]
-        for el, cells in zip(r["elements"], r["cells"]):
-            for n, v in zip(names, cells):
-                if v is None:
+        for el in r["elements"]:
+            for n in names:
+                if not (el.findtext(n) or ""):
                     want[(r["feed_id"], n, "missing")] += 1
             for child in {c.tag for c in el} - set(names):
                 want[(r["feed_id"], child, "extra")] += 1
     assert got == dict(want)
 
 
+def test_attribute_is_no_child(spark):
+    payload = '<r><item a="1"><b>2</b></item><item><a>3</a><b/></item></r>'
+    responses = spark.createDataFrame([(1, 7, "air", payload)], "response_id long, feed_id long, kind string, payload string")
+    feeds = spark.createDataFrame([(7, ["a", "b"])], "feed_id long, fields array<string>")
+    got = {(r.child, r.drift): r["items"] for r in resp.item_field_drift(responses, feeds).collect()}
+    assert got == {("a", "missing"): 1, ("b", "missing"): 1}
+    assert [r.cells for r in resp.parse_feed_items(responses, feeds).orderBy("row_idx").collect()] == [["1", "2"], ["3", None]]
+
+
 def test_carry_forward_snapshots(spark, root):
     got = {(r.feed_id, r.hour): (r.outcome, r.source_hour, r.is_carried) for r in ingestion.carry_forward_snapshots(spark, root).collect()}
     want = {(d["feed_id"], d["hour"]): (d["outcome"], d["source_hour"], d["is_carried"]) for d in brute.carry_forward(root)}
