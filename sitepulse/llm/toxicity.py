@@ -166,8 +166,11 @@ def fit_curve(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return (float(at[0]), float(at[1])) if at[0] > 0 else (1.0, 0.0)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000, k: int = 15) -> ExampleIndex:
-    """An index of every term of at most ``rows`` labelled examples, calibrated for votes of ``k`` neighbours."""
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000, k: int = 15, judged: int = 5_000) -> ExampleIndex:
+    """An index of every term of at most ``rows`` labelled examples, calibrated for votes of ``k`` neighbours.
+
+    The curve has two numbers to fit, for which ``judged`` examples, picked by hash, are enough.
+    """
     sample = labelled_sample(documents, labels, "toxic", rows)
 
     def count(batch):
@@ -197,9 +200,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000, k:
 
         return compute
 
-    judged = add_columns(examples.select("label", "terms", "counts"), "share double", judge, drop=("terms", "counts"))
-    # Two numbers for each of at most ``rows`` examples.
-    found = judged.where("share is not null").toPandas()
+    picked = examples.orderBy(F.xxhash64("doc_id", "label"), "doc_id").limit(judged).select("label", "terms", "counts")
+    shares = add_columns(picked.repartition(8), "share double", judge, drop=("terms", "counts"))
+    # Two numbers for each of the judged examples.
+    found = shares.where("share is not null").toPandas()
     shared.destroy()  # scoring sends the index again, with its curve
     if len(found):
         index.curve = fit_curve(found["share"].to_numpy(), found["label"].to_numpy())
