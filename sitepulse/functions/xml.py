@@ -8,6 +8,7 @@ CDATA sections and entities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -37,6 +38,50 @@ def _read(payload: str | None) -> dict:
     return {"well_formed": True, "items": [_item(e) for e in root.iter() if _name(e) == "item"]}
 
 
+_PART = 1 << 16
+
+
+class _Nothing:
+    """Takes in a document without keeping any of it."""
+
+
+def is_well_formed(payload: str) -> bool:
+    """Whether a payload is one well-formed document."""
+    parser = ElementTree.XMLParser(target=_Nothing())
+    try:
+        parser.feed(payload)
+        parser.close()
+    except ElementTree.ParseError:
+        return False
+    return True
+
+
+def read_items(payload: str) -> Iterator[tuple[int, dict[str, str | None]]]:
+    """Place in the document and texts by field name of each item of a well-formed document.
+
+    An item is yielded where it ends, so one that holds others comes after them.
+    """
+    parser = ElementTree.XMLPullParser(("start", "end"))
+    above: list[tuple[ElementTree.Element, int, dict]] = []  # open elements; the place and children of those that are items
+    found = 0
+    for i in range(0, len(payload), _PART):
+        parser.feed(payload[i : i + _PART])
+        for event, element in parser.read_events():
+            if event == "start":
+                is_item = _name(element) == "item"
+                above.append((element, found if is_item else -1, {}))
+                found += is_item
+                continue
+            _, place, children = above.pop()
+            if above and above[-1][1] >= 0:
+                above[-1][2].setdefault(_name(element), element.text)
+            if place >= 0:
+                yield place, dict(element.attrib) | children
+            element.clear()
+            if above:
+                above[-1][0].remove(element)
+
+
 def _read_all(payloads: pa.Array) -> pa.Array:
     return pa.array([_read(text) for text in payloads.to_pylist()], _DOCUMENT)
 

@@ -11,13 +11,20 @@ else changed. Missing or empty children give null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import xml
 from ..functions.codepage import all_encodable, encodable
 from ..session import replacing_coder
 
+# Rows that a task passes on at a time.
+_ROWS = 10_000
+
 STATUSES = ("ok", "no_items", "malformed", "fetch_failed")
 
 
@@ -45,6 +52,55 @@ def classify(responses: DataFrame) -> DataFrame:
     )
 
 
+def read_documents(responses: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Every document read once: a row per item of a catalogued feed, and one per response.
+
+    All rows have the response's columns without the payload. Item rows have
+    ``row_idx`` and ``cells``, the others ``status`` and ``items``. Items are
+    passed on while a document is read, so a task never holds all of them.
+    Input rows must already be distinct per response_id.
+    """
+    source = responses.drop("fields").join(feeds.select("feed_id", "fields"), "feed_id", "left")
+    kept = [c for c in source.columns if c not in ("payload", "fields")]
+    source = source.select(*kept, "payload", "fields")
+    out = T.StructType([source.schema[c] for c in kept]).add("status", "string").add("items", "long").add("row_idx", "long").add(
+        "cells", T.ArrayType(T.StringType())
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+
+            def made() -> pa.RecordBatch:
+                of, *columns = zip(*rows)
+                own = [batch.column(i).take(pa.array(of)) for i in range(len(kept))]
+                types = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()))
+                rows.clear()
+                return pa.RecordBatch.from_arrays([*own, *(pa.array(c, t) for c, t in zip(columns, types))], names=out.names)
+
+            for i, (payload, fields) in enumerate(zip(batch.column("payload").to_pylist(), batch.column("fields").to_pylist())):
+                count = 0
+                if payload is None:
+                    status = "fetch_failed"
+                elif not xml.is_well_formed(payload):
+                    status = "malformed"
+                else:
+                    for place, item in xml.read_items(payload):
+                        count += 1
+                        if fields is not None:
+                            rows.append((i, None, None, place, [item.get(f) or None for f in fields]))
+                        if len(rows) >= _ROWS:
+                            yield made()
+                    status = "ok" if count else "no_items"
+                rows.append((i, status, count, None, None))
+                if len(rows) >= _ROWS:
+                    yield made()
+            if rows:
+                yield made()
+
+    return source.mapInArrow(run, out)
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """The status and item count of every distinct stored response."""
     c = classify(distinct_responses(responses))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pytest
 
+from sitepulse.functions import xml
 from sitepulse.operators import responses as resp
 
 CASES = {
@@ -38,6 +41,30 @@ def test_cells(spark, classified):
     assert got == want
 
 
+def test_documents_read_piece_by_piece(spark, monkeypatch):
+    """Reading while parsing gives the statuses and cells of whole documents, in batches of any size."""
+    monkeypatch.setattr(resp, "_ROWS", 2)
+    feeds = spark.createDataFrame([(1, ["a", "b"])], "feed_id long, fields array<string>")
+    rows = [(i, 1, payload) for i, payload in enumerate(CASES)] + [(99, 2, "<r><item/></r>")]
+    read = resp.read_documents(spark.createDataFrame(rows, "response_id long, feed_id long, payload string"), feeds).collect()
+    want = {(i, n): cells for i, rows in enumerate(CASES.values()) if isinstance(rows, list) for n, cells in enumerate(rows)}
+    assert {(r.response_id, r.row_idx): r.cells for r in read if r.row_idx is not None} == want
+    statuses = {r.response_id: (r.status, r["items"]) for r in read if r.row_idx is None}
+    assert statuses == {i: (w, 0) if isinstance(w, str) else ("ok", len(w)) for i, w in enumerate(CASES.values())} | {99: ("ok", 1)}
+
+
+def test_memory_does_not_grow_with_items():
+    def peak(items: int) -> int:
+        payload = "<r><g>" + "<item><a>1</a><b>2</b></item>" * items + "</g></r>"
+        tracemalloc.start()
+        assert sum(1 for _ in xml.read_items(payload)) == items and xml.is_well_formed(payload)
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used - len(payload)
+
+    assert peak(100_000) < 2 * peak(10_000) + 4_000_000
+
+
 def test_only_direct_children_are_extra(spark):
     feeds = spark.createDataFrame([(1, ["a"])], "feed_id long, fields array<string>")
     payload = "<r><item><a>1</a><g><h>2</h></g></item></r>"
