@@ -112,11 +112,15 @@ def passages(texts: list[bytes], window: int) -> list[Passages]:
 
 
 def joined(doc: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Finds of the same item in the same document that touch, as one."""
+    """Finds of the same item in the same document whose windows follow each other word by word, as one.
+
+    A passage that the item holds in one piece has a find at each of its
+    windows; parts of the item that only meet in the document stay apart.
+    """
     order = np.lexsort((end, start, item, doc))
     doc, item, start, end = doc[order], item[order], start[order], end[order]
     fresh = np.ones(len(doc), bool)
-    fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
+    fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > start[:-1] + 1)
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(doc))[: len(first)] - 1
     return doc[first], item[first], start[first], end[last]
@@ -136,7 +140,7 @@ def find_passages(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
     names = [f"_matches_{b}" for b in range(blocks)]
-    found = documents
+    found = documents.drop("n_words", "matches")
     for b, name in enumerate(names):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).collect()
         found = _search(found, name, [r.item_id for r in rows], passages([r.text.encode() for r in rows], window),

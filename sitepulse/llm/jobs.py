@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (
-    alignment, decontamination, language_model, mixing, near_duplicates, nearest, packing, periodic_runs, personal_data, quality, sharding, toxicity,
+    alignment, decontamination, language_model, mixing, near_duplicates, nearest, packing, periodic_runs, personal_data, quality, secrets, sharding, toxicity,
 )
 from .batches import remainder
 
@@ -107,6 +107,15 @@ def personal_data_finds(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *map(count, base), digest.alias("base_sha256"), listed(F.col("finds")).alias("spans"))
 
 
+def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Candidates for secrets in all documents, kept or dropped by a forest trained on labelled ones from a third of the keys."""
+    documents = read_table(spark, tables, "documents")
+    labelled = secrets.find_candidates(documents.where(remainder("doc_id", 3) == 0))
+    model = secrets.fit_secret_filter(labelled.withColumn("label", secrets.is_likely_real().cast("int")))
+    found = secrets.scan_secrets(documents, model)
+    return found.select("doc_id", "line", "start", "end", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2048 tokens."""
     pieces = packing.pack(read_table(spark, tables, "documents"), size=2048)

@@ -96,6 +96,7 @@ def plan_mix(
     ``measured`` holds the same rows with only source, size, key and ties.
     Passed from storage, it spares sums a second look at long texts.
     """
+    documents = documents.drop("source_size", "target", "trend", "taken", "positions")
     measured = documents if measured is None else measured
     order = [F.col(c) for c in (key, *ties)]
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -117,3 +117,24 @@ def scan_secrets(documents: DataFrame, model: PipelineModel | None, path: str =
     judged = model.transform(found.withColumns(features()))
     scored = judged.withColumn("score", vector_to_array("probability")[1])
     return scored.withColumn("is_secret", F.col("score") >= 0.5).select(*own, "score", "is_secret")
+
+
+# Signs by which candidates are labelled where no reviewed findings exist: known key formats, names that are given secrets, placeholders.
+KNOWN_FORMATS = (
+    r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^github_pat_\w{22,}$|^xox[abprs]-[\w-]{10,}$|^AIza[\w-]{35}$"
+    r"|^[sr]k[-_](live|test|proj|ant)?[-_]?[A-Za-z0-9_-]{20,}$|^glpat-[\w-]{20,}$|^eyJ[\w-]{10,}"
+)
+GIVEN = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth|\bkey)[\w-]*[\"']?\s*[=:]\s*(bearer\s+)?[\"']?$"
+PLACEHOLDER = r"(?i)example|sample|dummy|your|change.?me|placeholder|x{4}|\*{3}|^[<$%{]"
+
+
+def is_likely_real() -> Column:
+    """Label for candidates without a review.
+
+    A known key format is real, and so is a value that looks random and is
+    given to a secret's name, whatever its form or quotes.
+    """
+    value = F.col("value")
+    kinds = sum(value.rlike(p).cast("int") for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-z0-9\s]"))
+    random = (kinds >= 2) & (F.size(F.array_distinct(F.split(value, ""))) >= 6) & ~value.rlike(PLACEHOLDER)
+    return value.rlike(KNOWN_FORMATS) | F.col("before").rlike(GIVEN) & random

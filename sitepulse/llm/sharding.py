@@ -51,6 +51,7 @@ def place_stored_in_shards(stored: DataFrame, weights: Sequence[float], key: str
     range is numbered on its own and starts where the ranges before it end, so
     no task sorts a whole shard.
     """
+    stored = stored.drop("shard", "slot")
     marked = stored.select(
         "*", shard_of(F.col(key), weights).alias("shard"), F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"), F.shiftright(F.col("_metadata.row_index"), 12).alias("_range"),
