@@ -150,9 +150,9 @@ def test_row_ids_follow_catalog_then_index(spark):
 
 
 def test_fingerprint_tells_where_nulls_stand(spark):
-    from sitepulse.plans.ingestion import _fingerprint
+    from sitepulse.sources.raw_csv import fingerprint
 
     rows = [("A", "h", "0", None, "x"), ("B", "h", "0", "x", None), ("C", "h", "0", "x", None)]
     df = spark.createDataFrame(rows, "plant string, hour string, idx string, a string, b string")
-    found = {r["plant"]: r["_h"] for r in _fingerprint(df, "idx", ["a", "b"]).collect()}
+    found = {r["plant"]: r["_h"] for r in fingerprint(df, "idx", ["a", "b"]).collect()}
     assert found["A"] != found["B"] == found["C"]
