@@ -8,7 +8,7 @@ kind expands the place to the whole find and checks it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -18,8 +18,6 @@ from .batches import add_columns
 
 #: Kinds in the order in which finds that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "login", "account")
-#: Words before an account, tax or passport number.
-CUES = ("account number", "account no", "iban", "passport no", "passport number", "social security", "tax id", "ssn")
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -29,7 +27,12 @@ _QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+(?=@)")
-_ACCOUNT = re.compile(r"[\s:#.]{1,3}(?:is )?([A-Z]{0,2}[0-9][A-Z0-9 -]{4,32}[0-9])\b")
+_AFTER_CUE = re.compile(r"[\s:#.]{1,3}(?:is )?")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
+_SOCIAL = re.compile(r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![A-Za-z0-9])")
+_PASSPORT = re.compile(r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{6,9}(?![A-Za-z0-9])")
+#: One number, parts joined by hyphens, or groups of four digits.
+_NUMBER = re.compile(r"(?:[0-9]{4}(?: [0-9]{4}){1,4}|(?=(?:-?[0-9]){5})[0-9]+(?:-[0-9]+)*)(?![A-Za-z0-9])")
 
 Find = tuple[int, int, int]
 
@@ -44,6 +47,30 @@ def _is_byte(digits: str) -> bool:
     return len(digits) <= 3 and int(digits or 0) <= 255
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """The end of the IBAN at ``start``: of the ends between words, the last one whose check digits are right."""
+    match = _IBAN.match(text, start)
+    end = match.end() if match else start
+    while end - start >= 15:
+        if not text[end : end + 1].isalnum():
+            held = text[start:end].replace(" ", "")
+            if len(held) >= 15 and int("".join(str(int(c, 36)) for c in held[4:] + held[:4])) % 97 == 1:
+                return end
+        end = text.rfind(" ", start, end)
+    return None
+
+
+def _ends(pattern: re.Pattern) -> Callable[[str, int], int | None]:
+    return lambda text, start: match.end() if (match := pattern.match(text, start)) else None
+
+
+#: What follows each word that introduces an account, tax or passport number: a parser gives the find's end.
+CUES = {
+    "account number": _ends(_NUMBER), "account no": _ends(_NUMBER), "tax id": _ends(_NUMBER), "iban": _iban_end,
+    "passport no": _ends(_PASSPORT), "passport number": _ends(_PASSPORT), "social security": _ends(_SOCIAL), "ssn": _ends(_SOCIAL),
+}
+
+
 def anchors() -> ahocorasick.Automaton:
     """Marks of each kind: @, +, digits, schemes and cues."""
     found = ahocorasick.Automaton()
@@ -88,11 +115,15 @@ def find_personal_data(text: str, marks: ahocorasick.Automaton) -> list[Find]:
             match = _PHONE.match(text, last)
             if match and 9 <= sum(c in _DIGITS for c in match[0]) <= 15:
                 found.append((last, 3, match.end()))
-        else:
-            match = (_LOGIN if mark == "://" else _ACCOUNT).match(text, last + 1)
+        elif mark == "://":
+            match = _LOGIN.match(text, last + 1)
             if match:
-                group = 0 if mark == "://" else 1
-                found.append((match.start(group), 4 if mark == "://" else 5, match.end(group)))
+                found.append((match.start(), 4, match.end()))
+        else:
+            match = _AFTER_CUE.match(text, last + 1)
+            end = CUES[mark](text, match.end()) if match else None
+            if end:
+                found.append((match.end(), 5, end))
     return sorted(set(found))
 
 
