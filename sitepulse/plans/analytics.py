@@ -98,10 +98,10 @@ def dose_spikes_with_rain(spark: SparkSession, root: str) -> DataFrame:
 
 def revise_feed_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The state of every catalogued feed; stores a catalog without those that never have data."""
-    feeds = _feeds(spark, root)
+    feeds, folder = _feeds(spark, root), run_folder(spark, root, "catalog")
     states = reliability.feed_states(_classified(spark, root), feeds).checkpoint()
     empty = states.filter("state = 'empty'").select("feed_id")
-    feeds.join(empty, "feed_id", "left_anti").select(*feeds.columns).write.parquet(f"{run_folder(spark, root, 'catalog')}/feeds.parquet")
+    feeds.join(empty, "feed_id", "left_anti").select(*feeds.columns).write.parquet(f"{folder}/feeds.parquet")
     return states
 
 
