@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from sitepulse.functions.hours import absent_hours
 from sitepulse.operators import curate, snapshots
 from sitepulse.plans import analytics, hourly, ingestion
 from sitepulse.session import run_folder
@@ -65,6 +66,21 @@ def test_availability_outages_and_chains(spark, sf0001):
         assert (r.chains, r.longest, r.copied_hours) == (len(own), max(own, default=0), sum(own))
 
 
+def test_absent_hours_fill_the_gaps(spark):
+    feeds = spark.createDataFrame([(1, "pwr", "A"), (2, "pwr", "B"), (3, "air", "A")], "feed_id long, kind string, plant string")
+    hours = [key_hour("2025-05-01_22", n) for n in range(6)]
+    stored = {("pwr", "A", h) for h in (hours[0], hours[2], hours[3])} | {("pwr", "B", h) for h in hours} | {("pwr", "C", hours[1])}
+    got = absent_hours(feeds, spark.createDataFrame(sorted(stored) * 2, "kind string, plant string, hour string"), hours[1], hours[4])
+    assert sorted(tuple(r) for r in got.select("feed_id", "hour").collect()) == [(1, hours[1]), (1, hours[4]), *((3, h) for h in hours[1:5])]
+
+
+def test_rows_of_wanted_keys_are_found_without_a_shuffle(spark):
+    rows = spark.range(100_000).selectExpr("id % 1000 AS k", "id")
+    got = snapshots._likely_among(rows, ["k"], spark.range(0, 1000, 50).select(F.col("id").alias("k")))
+    assert {r.k for r in got.select("k").distinct().collect()} >= set(range(0, 1000, 50))
+    assert got.count() < 10_000 and "SortMergeJoin" not in got._jdf.queryExecution().toString()
+
+
 def test_moved_null_is_no_copy(spark):
     rows = [("0", "a", None, "t", "1", "HN", "2025-05-01_00"), ("0", None, "a", "t", "1", "HN", "2025-05-01_01")]
     names = ["idx", "unit_label", "tag", "obs_time", "obs_value", "plant", "hour"]
