@@ -74,6 +74,12 @@ def test_absent_hours_fill_the_gaps(spark):
     assert sorted(tuple(r) for r in got.select("feed_id", "hour").collect()) == [(1, hours[1]), (1, hours[4]), *((3, h) for h in hours[1:5])]
 
 
+def test_few_rows_are_shuffled_to_compare_snapshots(spark, sf0001):
+    raws = {kind: spark.read.parquet(f"{sf0001}/raw_{kind}.parquet") for kind in KINDS}
+    plan = snapshots.copied_snapshots(raws)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") >= 2 and "LeftSemi" not in plan
+
+
 def test_rows_of_wanted_keys_are_found_without_a_shuffle(spark):
     rows = spark.range(100_000).selectExpr("id % 1000 AS k", "id")
     got = snapshots._likely_among(rows, ["k"], spark.range(0, 1000, 50).select(F.col("id").alias("k")))
