@@ -124,6 +124,14 @@ def test_csv_bytes_round_trip(spark):
     assert [back[str(i)] for i in range(len(values))] == values
 
 
+def test_csv_is_one_file_per_snapshot_whatever_its_keys(spark, tmp_path):
+    rows = [(str(i), "v", plant, hour) for plant in ("P", "A/B", "5%2F", None) for hour in ("h1", "h2") for i in range(20)]
+    df = spark.createDataFrame(rows, "row_idx string, v string, plant string, hour string").repartition(5)
+    raw_csv.write_snapshots(spark, df, str(tmp_path / "snap"), ["v"])
+    assert len(list((tmp_path / "snap").rglob("*.csv"))) == 8 and (tmp_path / "snap" / "P" / "h1.csv").exists()
+    assert sorted(map(tuple, raw_csv.read_snapshots(spark, str(tmp_path / "snap"), ["v"]).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_csv_refuses_unencodable(spark):
     # The emoji below is made up for the test: MS949 has no code for it.
     df = spark.createDataFrame([("0", "ok 😀", "P", "2025-01-01_00")], "row_idx string, v string, plant string, hour string")
