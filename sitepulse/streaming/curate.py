@@ -29,7 +29,7 @@ def _open_hours(spark: SparkSession, staged: DataFrame, out: str) -> DataFrame:
 def curate_hours(spark: SparkSession, staged: DataFrame, feeds: DataFrame, hours: DataFrame, kind: str, out: str) -> None:
     """Curate and write the given hours of the staged rows."""
     rows = staged.join(hours, "hour", "left_semi")
-    write_by_hour(curate.curate_kind(rows, feeds, kind), out)
+    write_by_hour(curate.curate_kind(rows, feeds, kind), out, in_order=True)
 
 
 def start_curate(spark: SparkSession, stream: DataFrame, feeds: DataFrame, kind: str, work: str, checkpoint: str) -> StreamingQuery:

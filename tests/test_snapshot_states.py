@@ -113,6 +113,14 @@ def test_failure_lines_follow_the_log(spark, sf0001):
     assert len(lines) == log.count() == again and all(" [20" in line for line in lines)
 
 
+def test_numbering_joins_no_rows(spark, capsys):
+    df = spark.createDataFrame([("1", "B", "h", 0), ("0", "B", "h", 0), ("0", "A", "h", 1)], "id string, plant string, hour string, plant_ord int")
+    numbered = curate.with_row_ids(df)
+    numbered.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted((r.id, r.plant) for r in numbered.collect()) == [(0, "B"), (1, "B"), (2, "A")]
+
+
 def test_long_hours_are_numbered_and_written_in_parts(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(curate, "INDEX_RANGE", 7)
     monkeypatch.setattr(curated, "MAX_ROWS_PER_FILE", 10)
