@@ -132,6 +132,17 @@ def test_csv_is_one_file_per_snapshot_whatever_its_keys(spark, tmp_path):
     assert sorted(map(tuple, raw_csv.read_snapshots(spark, str(tmp_path / "snap"), ["v"]).collect()), key=str) == sorted(rows, key=str)
 
 
+def test_csv_opens_only_the_wanted_snapshots(spark, tmp_path):
+    rows = [("0", "v", plant, hour) for plant in ("P", "A/B", "5%2F") for hour in ("h1", "h2")]
+    raw_csv.write_snapshots(spark, spark.createDataFrame(rows, "row_idx string, v string, plant string, hour string"), str(tmp_path / "snap"), ["v"])
+    # Bytes made up for the test that are no MS949 text: opening this file fails.
+    (tmp_path / "snap" / "P" / "h1.csv").write_bytes(b",v\n0,\xff\xff\n")
+    first = spark.createDataFrame([("P", "h1")], "plant string, hour string")
+    wanted = spark.createDataFrame([("A/B",), ("P",)], "plant string")
+    got = raw_csv.read_snapshots(spark, str(tmp_path / "snap"), ["v"], only=wanted, but=first).collect()
+    assert sorted((r.plant, r.hour) for r in got) == [("A/B", "h1"), ("A/B", "h2"), ("P", "h2")]
+
+
 def test_csv_refuses_unencodable(spark):
     # The emoji below is made up for the test: MS949 has no code for it.
     df = spark.createDataFrame([("0", "ok 😀", "P", "2025-01-01_00")], "row_idx string, v string, plant string, hour string")
