@@ -70,3 +70,18 @@ def test_only_direct_children_are_extra(spark):
     payload = "<r><item><a>1</a><g><h>2</h></g></item></r>"
     responses = spark.createDataFrame([(1, 1, "pwr", payload)], "response_id long, feed_id long, kind string, payload string")
     assert [(r.child, r.drift) for r in resp.item_field_drift(responses, feeds).collect()] == [("g", "extra")]
+
+
+def test_items_are_counted_without_being_kept(spark):
+    rows = [(i, payload) for i, payload in enumerate(CASES)]
+    responses = spark.createDataFrame(rows + rows[:3], "response_id long, payload string")
+    got = resp.statuses(responses)
+    want = {i: (w, 0) if isinstance(w, str) else ("ok", len(w)) for i, w in enumerate(CASES.values())}
+    assert sorted((r.response_id, (r.status, r["items"])) for r in got.collect()) == sorted(want.items())
+
+    payload = "<r>" + "<item><a>1</a></item>" * 100_000 + "</r>"
+    tracemalloc.start()
+    assert xml.count_items(payload) == 100_000
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert used < 3 * len(payload)
