@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from sitepulse.functions.hours import absent_hours
-from sitepulse.operators import curate, snapshots
+from sitepulse.operators import common, curate, snapshots
 from sitepulse.plans import analytics, hourly, ingestion
 from sitepulse.session import run_folder
 from sitepulse.sources import curated
@@ -121,6 +121,14 @@ def test_numbering_joins_no_rows(spark, capsys):
     assert sorted((r.id, r.plant) for r in numbered.collect()) == [(0, "B"), (1, "B"), (2, "A")]
 
 
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    rows = [(str(i), "A", f"h{h:02d}", 0) for h in range(40) for i in range(10)]
+    numbered = curate.with_row_ids(spark.createDataFrame(rows, "id string, plant string, hour string, plant_ord int"))
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 50
+
+
 def test_long_hours_are_numbered_and_written_in_parts(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(curate, "INDEX_RANGE", 7)
     monkeypatch.setattr(curated, "MAX_ROWS_PER_FILE", 10)
