@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import curate
+from ..operators.common import in_ranges
 from ..sources.curated import exists, write_by_hour
-from .state_tables import materialize, read_keys, replace_keys
+from .state_tables import materialize, read_keys
 
 
 def _open_hours(spark: SparkSession, staged: DataFrame, out: str) -> DataFrame:
@@ -28,7 +29,7 @@ def _open_hours(spark: SparkSession, staged: DataFrame, out: str) -> DataFrame:
 
 def curate_hours(spark: SparkSession, staged: DataFrame, feeds: DataFrame, hours: DataFrame, kind: str, out: str) -> None:
     """Curate and write the given hours of the staged rows."""
-    rows = staged.join(hours, "hour", "left_semi")
+    rows = staged.join(F.broadcast(hours), "hour", "left_semi")
     write_by_hour(curate.curate_kind(rows, feeds, kind), out, in_order=True)
 
 
@@ -39,8 +40,12 @@ def start_curate(spark: SparkSession, stream: DataFrame, feeds: DataFrame, kind:
     def update(batch: DataFrame, batch_id: int) -> None:
         hours = batch.select("hour").distinct()
         old = read_keys(spark, staging, batch.schema, "hour", hours) if exists(spark, staging) else batch.limit(0)
-        merged = materialize(spark, old.unionByName(batch).dropDuplicates(["plant", "hour", "idx"]), f"{work}/batch")
-        replace_keys(merged, staging, "hour")
+        # Rows are shuffled once: ranges of hours and plants hold all copies of a row and are written as they lie.
+        rows, keys = old.unionByName(batch), ["hour", "plant", "idx"]
+        merged = in_ranges(rows, keys, rows.count()).dropDuplicates(keys)
+        if exists(spark, staging):
+            merged = materialize(spark, merged, f"{work}/batch")
+        write_by_hour(merged, staging, in_order=True)
         staged = spark.read.parquet(staging)
         open_hours = _open_hours(spark, staged, out).union(hours).distinct()
         latest = staged.agg(F.max("hour")).first()[0]

@@ -16,10 +16,10 @@ from ..sources.curated import exists, write_by_hour
 
 
 def read_keys(spark: SparkSession, path: str, schema: T.StructType, key: str, keys: DataFrame) -> DataFrame:
-    """Rows of the state table whose ``key`` is among ``keys`` (empty when no table yet)."""
+    """Rows of the state table whose ``key`` is among ``keys`` (empty when no table yet); only the few keys are sent to tasks."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).join(keys.select(key).distinct(), key, "left_semi")
+    return spark.read.schema(schema).parquet(path).join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
 
 
 def replace_keys(df: DataFrame, path: str, key: str) -> None:

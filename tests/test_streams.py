@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import curate as batch
 from sitepulse.sources.tables import read_table
-from sitepulse.streaming import curate, drain, sources, unit_output
+from sitepulse.streaming import curate, drain, sources, state_tables, unit_output
 
 PAYLOAD = "<r><item><unit_label>{label}</unit_label><tag>T</tag><obs_time>t</obs_time><obs_value>{value}</obs_value></item></r>"
 
@@ -49,3 +49,14 @@ def test_hours_are_curated_once_complete(spark, sf0001, tmp_path):
     want = batch.curate_kind(raw.where(F.col("hour").isin(hours)), feeds, "pwr")
     got = curate.read_curated(spark, work, "pwr")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_stored_rows_are_not_shuffled_to_find_keys(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "hour string, n int")
+    state_tables.replace_keys(rows, str(tmp_path / "state"), "hour")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = state_tables.read_keys(spark, str(tmp_path / "state"), rows.select("n", "hour").schema, "hour", rows.where("n = 2"))
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out and [tuple(r) for r in found.select("hour", "n").collect()] == [("b", 2)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
