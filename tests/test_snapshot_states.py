@@ -12,6 +12,7 @@ from sitepulse.operators import common, curate, snapshots
 from sitepulse.plans import analytics, hourly, ingestion
 from sitepulse.session import run_folder
 from sitepulse.sources import curated
+from sitepulse.sources.tables import raw_tables, read_table
 
 from .brute import key_hour, table
 
@@ -80,6 +81,14 @@ def test_few_rows_are_shuffled_to_compare_snapshots(spark, sf0001):
     assert plan.count("strategy=broadcast") >= 2 and "LeftSemi" not in plan
 
 
+def test_snapshot_sizes_are_worked_out_once(spark, sf0001, tmp_path):
+    raws, feeds = raw_tables(spark, sf0001), read_table(spark, sf0001, "feeds")
+    hours = ("2025-05-01_00", "2025-05-03_23")
+    kept = snapshots.feed_hour_states(raws, feeds, *hours, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "sizes")).count() == snapshots.snapshot_sizes(raws).count()
+    assert sorted(map(str, kept.collect())) == sorted(map(str, snapshots.feed_hour_states(raws, feeds, *hours).collect()))
+
+
 def test_rows_of_wanted_keys_are_found_without_a_shuffle(spark):
     rows = spark.range(100_000).selectExpr("id % 1000 AS k", "id")
     got = snapshots._likely_among(rows, ["k"], spark.range(0, 1000, 50).select(F.col("id").alias("k")))
