@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog import LAYOUTS, NUMERIC_KINDS, PLANT_KINDS
@@ -106,24 +106,41 @@ def tag_catalog(rd: DataFrame) -> DataFrame:
     )
 
 
+def _hours_of_day(rd: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and day, the hours with readings as the bits of ``_hours``; little is left of long histories before they are shuffled."""
+    bit = F.expr("shiftleft(1L, try_cast(substring(hour, 12, 2) AS int))")
+    return rd.groupBy(*keys, F.substring("hour", 1, 10).alias("_day")).agg(F.bit_or(bit).alias("_hours"))
+
+
+def _hour_keys(wanted: Column) -> Column:
+    """Keys of the hours of ``_day`` whose bits are set in ``wanted``."""
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit(wanted, h) == 1)
+    return F.transform(hours, lambda h: F.concat("_day", F.lit("_"), F.lpad(h.cast("string"), 2, "0")))
+
+
 def snapshot_tag_changes(rd: DataFrame) -> DataFrame:
     """Tags added and removed between consecutive snapshots of each feed.
 
     Every tag counts +1 in its own snapshot and -1 in the feed's next one;
-    what does not cancel out has changed. Only changes are gathered.
+    what does not cancel out has changed. Where a tag is there in two hours of a
+    day that follow each other, the two cancel out at once, so only the ends of
+    its stretches are counted. Only changes are gathered.
     """
     feed = Window.partitionBy("kind", "plant").orderBy("hour")
-    snaps = rd.select("kind", "plant", "hour").distinct()
+    days = _hours_of_day(rd.dropna(subset=["plant", "hour"]), "kind", "plant")
+    snaps = days.select("kind", "plant", F.explode(_hour_keys(F.col("_hours"))).alias("hour"))
     snaps = snaps.withColumns({"prev_hour": F.lag("hour").over(feed), "_next": F.lead("hour").over(feed)})
-    tags = rd.filter(F.col("tag").isNotNull()).select("kind", "plant", "hour", "tag").distinct()
-    seen = F.array(F.struct(F.col("hour").alias("hour"), F.lit(1).alias("n")), F.struct(F.col("_next").alias("hour"), F.lit(-1).alias("n")))
-    moves = tags.join(snaps.drop("prev_hour"), ["kind", "plant", "hour"]).select("kind", "plant", "tag", F.inline(seen))
-    changes = moves.groupBy("kind", "plant", "hour", "tag").agg(F.sum("n").alias("n")).filter("n != 0")
+    tags = _hours_of_day(rd.dropna(subset=["plant", "hour", "tag"]), "kind", "plant", "tag")
+    begins, ends = F.expr("_hours & ~shiftleft(_hours, 1)"), F.expr("_hours & ~shiftright(_hours, 1)")
+    came = tags.select("kind", "plant", "tag", F.explode(_hour_keys(begins)).alias("hour"), F.lit(1).alias("n"))
+    last = tags.select("kind", "plant", "tag", F.explode(_hour_keys(ends)).alias("hour"))
+    went = last.join(snaps.drop("prev_hour"), ["kind", "plant", "hour"]).select("kind", "plant", "tag", F.col("_next").alias("hour"), F.lit(-1).alias("n"))
+    changes = came.unionByName(went).groupBy("kind", "plant", "hour", "tag").agg(F.sum("n").alias("n")).filter("n != 0")
     lists = changes.groupBy("kind", "plant", "hour").agg(
         F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.col("tag")))).alias("added"),
         F.array_sort(F.collect_list(F.when(F.col("n") < 0, F.col("tag")))).alias("removed"),
     )
-    return lists.join(snaps.filter("prev_hour is not null"), ["kind", "plant", "hour"]).select(
+    return lists.join(snaps.filter("prev_hour is not null").drop("_next"), ["kind", "plant", "hour"]).select(
         "kind", "plant", "hour", "prev_hour", "added", "removed"
     )
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from sitepulse.functions.hours import absent_hours
-from sitepulse.operators import common, curate, snapshots
+from sitepulse.operators import common, curate, readings, snapshots
 from sitepulse.plans import analytics, hourly, ingestion
 from sitepulse.session import run_folder
 from sitepulse.sources import curated
@@ -155,3 +155,23 @@ def test_long_hours_are_numbered_and_written_in_parts(spark, monkeypatch, tmp_pa
     got = spark.read.parquet(str(tmp_path / "out")).withColumn("file", F.input_file_name()).orderBy("id").collect()
     assert [(r.id, r.own, r.plant) for r in got] == [(n, i, p) for n, (i, p, _, _) in enumerate(rows)]
     assert len({re.search(r"part-(\d+)", r.file)[1] for r in got}) > 2
+
+
+def test_tag_changes_count_only_the_ends_of_stretches(spark):
+    hours = [key_hour("2025-05-01_20", n) for n in range(12) if n not in (2, 5, 6)]
+    seen = {"steady": hours, "late": hours[3:], "once": hours[5:6], "gone": hours[:4] + hours[6:], None: hours}
+    rows = [("pwr", p, h, tag) for p in ("A", "B") for tag, there in seen.items() for h in there] * 2
+    rows += [("pwr", "A", hours[0], "first"), ("pwr", None, hours[1], "x"), ("pwr", "A", None, "x"), ("air", "A", hours[4], None), ("air", "A", hours[2], "x")]
+    tags = defaultdict(set)
+    for kind, plant, hour, tag in rows:
+        if plant and hour:
+            tags[kind, plant, hour] |= {tag} - {None}
+    want = []
+    for (kind, plant, before), (*feed, hour) in zip(sorted(tags), sorted(tags)[1:]):
+        old, new = tags[kind, plant, before], tags[kind, plant, hour]
+        if feed == [kind, plant] and old != new:
+            want.append((kind, plant, hour, before, sorted(new - old), sorted(old - new)))
+    got = readings.snapshot_tag_changes(spark.createDataFrame(rows, "kind string, plant string, hour string, tag string"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    # Before anything is shuffled, the hours of a day are put together.
+    assert "bit_or" in got._jdf.queryExecution().optimizedPlan().toString()
